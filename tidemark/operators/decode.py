@@ -88,7 +88,7 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     """Trades usable for candles: text symbol and numeric price, quantity and time.
 
     Output: ``partition, offset, record_ts, symbol, feed, price, quantity,
-    price_dec, quantity_dec, event_ms, event_ts``.  ``price_dec`` and
+    price_dec, quantity_dec, event_ms, is_buyer_maker, event_ts``.  ``price_dec`` and
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
     """
@@ -104,6 +104,7 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
         J.raw_text(ENV, "$.data.p").try_cast(AMOUNT).alias("price_dec"),
         J.raw_text(ENV, "$.data.q").try_cast(AMOUNT).alias("quantity_dec"),
         F.floor(t_num).alias("event_ms"),
+        J.boolean(ENV, "$.data.m").alias("is_buyer_maker"),
     )
     trades = trades.withColumn("event_ts", ms_to_ts(F.col("event_ms")))
     return trades.filter(

@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_parti
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in SESSION_DEFAULTS.items():

@@ -138,3 +138,16 @@ def from_positions(records: DataFrame, start: str | dict[int, int]) -> DataFrame
         c = (F.col("partition") == F.lit(int(p))) & (F.col("offset") < F.lit(int(o)))
         cond = c if cond is None else (cond | c)
     return records if cond is None else records.filter(~cond)
+
+
+def segment_records(records: DataFrame, out: str, max_records: int) -> str:
+    """Land a topic as Parquet segments of at most ``max_records`` records each.
+
+    Segments are cut in (partition, offset) order.  A file stream over the
+    result with ``maxFilesPerTrigger=1`` then reads at most ``max_records``
+    records per micro-batch, the file-based counterpart of Kafka's
+    ``maxOffsetsPerTrigger``.
+    """
+    ordered = records.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records)).parquet(out)
+    return out
