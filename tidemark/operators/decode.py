@@ -19,7 +19,7 @@ from tidemark.functions import json as J
 from tidemark.functions.feeds import feed_type
 from tidemark.functions.time import ms_to_ts
 
-ENV = F.col("env")
+ENV = "env"
 
 # Exact decimal used where sums or differences must not depend on float rounding.
 AMOUNT = "decimal(38,18)"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.feeds import feed_type, stream_symbol
 
-FRAME = F.col("doc")
+FRAME = "doc"
 
 # Routing rules of the collector, in order; the first substring found in the
 # stream name picks the topic.
@@ -75,7 +75,7 @@ def frame_reason(required: list[str] | tuple[str, ...] = ()) -> Column:
     for the first absent required member.
     """
     expr = F.when(F.col("frame").isNull(), F.lit("null"))
-    expr = expr.when(FRAME.isNull(), F.lit("not_json"))
+    expr = expr.when(F.col(FRAME).isNull(), F.lit("not_json"))
     expr = expr.when(~F.col("is_object"), F.lit("not_object"))
     for member in required:
         present = F.try_variant_get(FRAME, f"$.{member}", "variant").isNotNull()
