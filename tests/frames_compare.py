@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 
@@ -21,10 +22,17 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
+def _is_date_column(s: pd.Series) -> bool:
+    first = s.dropna().head(1).tolist()
+    return s.dtype == object and bool(first) and isinstance(first[0], datetime.date)
+
+
 def _normalise(df: pd.DataFrame, keys: list[str], json_columns: tuple[str, ...]) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         s = df[c]
+        if _is_date_column(s):
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             s = pd.to_datetime(s, utc=True) if getattr(s.dt, "tz", None) is None else s.dt.tz_convert("UTC")
             micros = (s - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)

@@ -58,7 +58,7 @@ def whale_share_per_candle(trades: DataFrame, min_notional: float = 10_000.0) ->
         "trades",
         F.col("whale_volume").cast("double").alias("whale_volume"),
         "whale_trades",
-        F.when(F.col("volume") != 0, (F.col("whale_volume") / F.col("volume")).cast("double")).alias("whale_share"),
+        F.when(F.col("volume") != 0, F.col("whale_volume").cast("double") / F.col("volume").cast("double")).alias("whale_share"),
     )
 
 
