@@ -10,8 +10,8 @@ from tests.frames_compare import differences, duckdb_result
 from tidemark.plans.catalog import JOBS
 from tidemark.plans.sql import available, reference_sql
 
-# Jobs that write JSON text; their payloads are compared as JSON values.
-JSON_COLUMNS = {"unwrap_frames": ("data",), "wrap_envelopes": ("data",), "frame_ingest_job": ("data",)}
+# Payload text is compared byte for byte: object payloads keep the text as written.
+JSON_COLUMNS: dict[str, tuple[str, ...]] = {}
 
 CASES = [name for name, job in JOBS.items() if job.sql and job.sql in available()]
 

@@ -46,7 +46,16 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 
 def _data_text() -> Column:
-    return F.coalesce(F.to_json(F.try_variant_get(FRAME, "$.data", "variant")), F.lit("{}"))
+    """The frame's data member as JSON text, ``'{}'`` when absent.
+
+    Objects are cut from the frame text as they are (member order and number
+    spelling kept); other values are written from the parsed variant, which
+    keeps strings quoted.
+    """
+    member = F.try_variant_get(FRAME, "$.data", "variant")
+    as_written = F.get_json_object(F.col("frame"), "$.data")
+    text = F.when(J.is_object(member), as_written).otherwise(F.to_json(member))
+    return F.coalesce(text, F.lit("{}"))
 
 
 def _stream_or_unknown() -> Column:

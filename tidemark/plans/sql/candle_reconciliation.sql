@@ -31,9 +31,9 @@ trades AS (
 ),
 derived AS (
     SELECT to_timestamp(0) + to_milliseconds(t_ms - ((t_ms % 60000) + 60000) % 60000) AS window_start, symbol,
-           arg_min(price_dec, [t_ms, "partition", "offset"]) AS open,
+           arg_min_null(price_dec, [t_ms, "partition", "offset"]) AS open,
            max(price_dec) AS high, min(price_dec) AS low,
-           arg_max(price_dec, [t_ms, "partition", "offset"]) AS close,
+           arg_max_null(price_dec, [t_ms, "partition", "offset"]) AS close,
            sum(quantity_dec) AS volume, count(*) AS trades_count
     FROM trades GROUP BY 1, 2
 ),
@@ -54,12 +54,12 @@ closed AS (
 ),
 exchange AS (
     SELECT window_start, symbol,
-           arg_max(open, [epoch_us("timestamp"), "partition", "offset"]) AS open,
-           arg_max(high, [epoch_us("timestamp"), "partition", "offset"]) AS high,
-           arg_max(low, [epoch_us("timestamp"), "partition", "offset"]) AS low,
-           arg_max(close, [epoch_us("timestamp"), "partition", "offset"]) AS close,
-           arg_max(volume, [epoch_us("timestamp"), "partition", "offset"]) AS volume,
-           arg_max(trades, [epoch_us("timestamp"), "partition", "offset"]) AS trades
+           arg_max_null(open, [epoch_us("timestamp"), "partition", "offset"]) AS open,
+           arg_max_null(high, [epoch_us("timestamp"), "partition", "offset"]) AS high,
+           arg_max_null(low, [epoch_us("timestamp"), "partition", "offset"]) AS low,
+           arg_max_null(close, [epoch_us("timestamp"), "partition", "offset"]) AS close,
+           arg_max_null(volume, [epoch_us("timestamp"), "partition", "offset"]) AS volume,
+           arg_max_null(trades, [epoch_us("timestamp"), "partition", "offset"]) AS trades
     FROM closed GROUP BY 1, 2
 ),
 joined AS (

@@ -30,10 +30,10 @@ trades AS (
 )
 SELECT to_timestamp(0) + to_milliseconds(t_ms - (t_ms % 60000 + 60000) % 60000) AS window_start,
        symbol,
-       arg_min(price, [t_ms, "partition", "offset"]) AS open,
+       arg_min_null(price, [t_ms, "partition", "offset"]) AS open,
        max(price) AS high,
        min(price) AS low,
-       arg_max(price, [t_ms, "partition", "offset"]) AS close,
+       arg_max_null(price, [t_ms, "partition", "offset"]) AS close,
        CAST(sum(quantity_dec) AS DOUBLE) AS volume,
        count(*) AS trades_count
 FROM trades

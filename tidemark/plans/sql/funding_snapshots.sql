@@ -25,8 +25,8 @@ r AS (
 )
 SELECT symbol, to_timestamp(0) + to_milliseconds(t_ms) AS funding_ts,
        count(*) AS updates,
-       arg_min(rate, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS first_rate,
-       arg_max(rate, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_rate,
+       arg_min_null(rate, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS first_rate,
+       arg_max_null(rate, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_rate,
        min(rate) AS min_rate,
        max(rate) AS max_rate
 FROM r

@@ -29,7 +29,7 @@ trades AS (
     WHERE price IS NOT NULL AND quantity IS NOT NULL AND t IS NOT NULL
 ),
 closes AS (
-    SELECT to_timestamp(0) + to_milliseconds(t_ms - ((t_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max(price, [t_ms, "partition", "offset"]) AS close
+    SELECT to_timestamp(0) + to_milliseconds(t_ms - ((t_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max_null(price, [t_ms, "partition", "offset"]) AS close
     FROM trades GROUP BY 1, 2
 ),
 orec AS (
@@ -44,7 +44,7 @@ oenv AS (
     FROM orec WHERE json_type(js) = 'OBJECT'
 ),
 marks AS (
-    SELECT to_timestamp(0) + to_milliseconds(e_ms - ((e_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max(p, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS mark_price
+    SELECT to_timestamp(0) + to_milliseconds(e_ms - ((e_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max_null(p, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS mark_price
     FROM oenv
     WHERE position('@' IN stream) > 0 AND substr(stream, position('@' IN stream) + 1) = 'markPrice@1s'
       AND symbol IS NOT NULL AND p IS NOT NULL AND e_ms IS NOT NULL

@@ -21,7 +21,7 @@ r AS (
     SELECT symbol, e_ms, "timestamp", "partition", "offset", CASE WHEN isfinite(try_cast(json_extract_string(js, '$.data.oi') AS DOUBLE)) THEN try_cast(json_extract_string(js, '$.data.oi') AS DOUBLE) END AS oi
     FROM ev WHERE e_ms IS NOT NULL
 )
-SELECT to_timestamp(0) + to_milliseconds(e_ms - ((e_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max(oi, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS open_interest, count(*) AS samples
+SELECT to_timestamp(0) + to_milliseconds(e_ms - ((e_ms % 60000) + 60000) % 60000) AS window_start, symbol, arg_max_null(oi, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS open_interest, count(*) AS samples
 FROM r
 WHERE oi IS NOT NULL
 GROUP BY 1, 2

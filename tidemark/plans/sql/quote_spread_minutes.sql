@@ -28,8 +28,8 @@ SELECT to_timestamp(0) + to_milliseconds(e_ms - ((e_ms % 60000) + 60000) % 60000
        min(ask - bid) AS min_spread,
        max(ask - bid) AS max_spread,
        avg(ask - bid) AS avg_spread,
-       arg_max(bid, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_bid,
-       arg_max(ask, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_ask
+       arg_max_null(bid, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_bid,
+       arg_max_null(ask, [e_ms, epoch_us("timestamp"), "partition", "offset"]) AS last_ask
 FROM q
 WHERE bid IS NOT NULL AND ask IS NOT NULL
 GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- Every trade-topic record, unchanged.
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM trade_records
