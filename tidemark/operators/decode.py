@@ -28,23 +28,29 @@ AMOUNT = "decimal(38,18)"
 KLINE_INTERVALS = ["1m", "3m", "5m", "15m", "30m", "1h", "2h", "4h", "6h", "8h", "12h", "1d", "3d", "1w", "1M"]
 
 
-def envelopes(records: DataFrame) -> DataFrame:
+def envelopes(records: DataFrame, **fields: Column) -> DataFrame:
     """Parse each record's value once and expose the envelope members.
 
     Adds ``env`` (variant, null when the value is null or not JSON),
     ``is_envelope`` (the value is a JSON object), ``stream``, ``feed`` and
-    ``symbol`` (null unless the member is text).  The parse sits behind a
-    generator so that filters pushed down later reuse it instead of parsing the
-    text again.
+    ``symbol`` (null unless the member is text), plus any ``fields`` given as
+    expressions over ``env``.
+
+    The parse and the extractions each sit in a generator.  Catalyst cannot
+    push a later filter into a generator's expressions, so a filter on an
+    extracted field reads the computed column instead of repeating the parse
+    or the variant lookup.
     """
     parsed = records.select("*", F.explode(F.array(J.parse_json(F.col("value").cast("string")))).alias("env"))
-    return parsed.select(
-        "*",
-        J.is_object(ENV).alias("is_envelope"),
-        J.text(ENV, "$.stream").alias("stream"),
-        feed_type(J.text(ENV, "$.stream")).alias("feed"),
-        J.text(ENV, "$.symbol").alias("symbol"),
-    )
+    extracted = {
+        "is_envelope": J.is_object(ENV),
+        "stream": J.text(ENV, "$.stream"),
+        "symbol": J.text(ENV, "$.symbol"),
+        **fields,
+    }
+    struct = F.struct(*[c.alias(n) for n, c in extracted.items()])
+    out = parsed.select("*", F.inline(F.array(struct)))
+    return out.withColumn("feed", feed_type(F.col("stream")))
 
 
 def _feed_is(*feeds: str) -> Column:
@@ -92,23 +98,32 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
     """
-    t_num = J.number(ENV, "$.data.T")
-    trades = envelopes(records).filter(_feed_is(*feeds) & F.col("symbol").isNotNull()).select(
+    e = envelopes(
+        records,
+        price=J.number(ENV, "$.data.p"),
+        quantity=J.number(ENV, "$.data.q"),
+        event_ms=F.floor(J.number(ENV, "$.data.T")),
+    )
+    trades = e.filter(
+        _feed_is(*feeds)
+        & F.col("symbol").isNotNull()
+        & F.col("price").isNotNull()
+        & F.col("quantity").isNotNull()
+        & F.col("event_ms").between(-62135596800000, 253402300799999)
+    )
+    return trades.select(
         "partition",
         "offset",
         F.col("timestamp").alias("record_ts"),
         "symbol",
         "feed",
-        J.number(ENV, "$.data.p").alias("price"),
-        J.number(ENV, "$.data.q").alias("quantity"),
+        "price",
+        "quantity",
         J.raw_text(ENV, "$.data.p").try_cast(AMOUNT).alias("price_dec"),
         J.raw_text(ENV, "$.data.q").try_cast(AMOUNT).alias("quantity_dec"),
-        F.floor(t_num).alias("event_ms"),
+        "event_ms",
         J.boolean(ENV, "$.data.m").alias("is_buyer_maker"),
-    )
-    trades = trades.withColumn("event_ts", ms_to_ts(F.col("event_ms")))
-    return trades.filter(
-        F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("event_ts").isNotNull()
+        F.timestamp_millis("event_ms").alias("event_ts"),
     )
 
 

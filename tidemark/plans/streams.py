@@ -26,9 +26,19 @@ from tidemark.streaming import jobs as JOBS
 from tidemark.streaming.runner import progress_rows, run_until_caught_up
 
 
+def _spread(stream: DataFrame) -> DataFrame:
+    """Deal a landed-file stream's rows over every core before decoding.
+
+    A landed topic file is one split, so each micro-batch would otherwise be
+    decoded by one task.  (A Kafka source gets the same effect without a
+    shuffle from its ``minPartitions`` option.)
+    """
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism)
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     apply_defaults(spark)
-    return stream_records(spark, table_path(data_dir, table), max_files)
+    return _spread(stream_records(spark, table_path(data_dir, table), max_files))
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -84,7 +94,7 @@ def candles_append_watermark(spark: SparkSession, data_dir: str, watermark: str
 def running_message_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running count of landed frames per feed."""
     apply_defaults(spark)
-    frames = stream_frames(spark, table_path(data_dir, "ws_frames"))
+    frames = _spread(stream_frames(spark, table_path(data_dir, "ws_frames")))
     stream = JOBS.running_count_stream(frames)
     return _update_job(spark, "running_message_count_stream", stream, ["feed"], ["feed", "messages", "last_ingest_ts"])
 
@@ -152,7 +162,7 @@ def frame_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames to routed, symbol-keyed envelopes with malformed frames quarantined."""
     work, out, cp = _work(spark, "frame_ingest_job")
     apply_defaults(spark)
-    JOBS.run_frame_ingest(stream_frames(spark, table_path(data_dir, "ws_frames")), out, cp)
+    JOBS.run_frame_ingest(_spread(stream_frames(spark, table_path(data_dir, "ws_frames"))), out, cp)
     return spark.read.parquet(os.path.join(out, "envelopes")).select("offset", "topic", "symbol", "stream", "data", "ts")
 
 

@@ -17,10 +17,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all of them.
+
+    A small landing of one large row group would otherwise be decoded by a
+    single task.  Inputs that already have enough splits are left alone, so a
+    large scan never pays for this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed topic table as a batch DataFrame, with the session set to UTC."""
     apply_defaults(spark)
-    return read_records(spark, table_path(data_dir, name))
+    return spread(read_records(spark, table_path(data_dir, name)))
 
 
 def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +48,4 @@ def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed websocket frames as a batch DataFrame."""
     apply_defaults(spark)
-    return read_frames(spark, table_path(data_dir, "ws_frames"))
+    return spread(read_frames(spark, table_path(data_dir, "ws_frames")))

@@ -80,12 +80,15 @@ def kafka_source_options(
     max_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
     extra: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` subscribing to one topic.
 
     ``start`` is ``"earliest"``, ``"latest"`` or a map from partition to the first
     offset to read.  Missing offsets are skipped instead of failing the query
-    unless ``fail_on_data_loss`` is set.
+    unless ``fail_on_data_loss`` is set.  ``min_partitions`` splits the offset
+    ranges of a few broker partitions into more Spark tasks, so decoding uses
+    every core without a shuffle.
     """
     if isinstance(start, dict):
         starting = json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
@@ -99,6 +102,8 @@ def kafka_source_options(
     }
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_per_trigger))
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     opts.update(extra or {})
     return opts
 
@@ -110,9 +115,10 @@ def read_topic(
     start: str | dict[int, int] = "latest",
     max_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic as a stream of raw records."""
-    opts = kafka_source_options(bootstrap, topic, start, max_per_trigger, fail_on_data_loss)
+    opts = kafka_source_options(bootstrap, topic, start, max_per_trigger, fail_on_data_loss, min_partitions=min_partitions)
     return spark.readStream.format("kafka").options(**opts).load().select(*RECORD_COLUMNS)
 
 
