@@ -116,20 +116,24 @@ def select_feeds(frames: DataFrame, feeds: list[str] | str, symbols: list[str] |
     return p.filter(cond).select("offset", "stream")
 
 
-def route(stream: Column, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC) -> Column:
-    """Topic of a stream name: first rule whose substring occurs in it, else ``default``."""
+def route(stream: Column, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC, prefix: str = "") -> Column:
+    """Topic of a stream name: first rule whose substring occurs in it, else ``default``.
+
+    Matching is case-sensitive; ``prefix`` is put in front of every topic name
+    (for example ``"exchange-"``).
+    """
     rules = DEFAULT_ROUTES if rules is None else rules
     expr = None
     for needle, topic in rules:
         cond = stream.contains(needle)
-        expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+        expr = F.when(cond, F.lit(prefix + topic)) if expr is None else expr.when(cond, F.lit(prefix + topic))
+    return F.lit(prefix + default) if expr is None else expr.otherwise(F.lit(prefix + default))
 
 
-def route_topics(frames: DataFrame, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC) -> DataFrame:
+def route_topics(frames: DataFrame, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC, prefix: str = "") -> DataFrame:
     """Topic of every well-formed frame by ordered substring rules."""
     p = parse_frames(frames).filter(F.col("is_object")).withColumn("stream", _stream_or_unknown())
-    return p.select("offset", "stream", route(F.col("stream"), rules, default).alias("topic"))
+    return p.select("offset", "stream", route(F.col("stream"), rules, default, prefix).alias("topic"))
 
 
 def wrap_envelopes(frames: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def wrap_envelopes(frames: DataFrame) -> DataFrame:
     )
 
 
-def ingest_frames(frames: DataFrame, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC) -> DataFrame:
+def ingest_frames(frames: DataFrame, rules: list[tuple[str, str]] | None = None, default: str = DEFAULT_TOPIC, prefix: str = "") -> DataFrame:
     """Parsed frames with envelope, topic and quarantine reason.
 
     Columns: ``offset, ingest_ts, frame, reason, topic, symbol, stream, data,
@@ -158,7 +162,7 @@ def ingest_frames(frames: DataFrame, rules: list[tuple[str, str]] | None = None,
         "ingest_ts",
         "frame",
         "reason",
-        F.when(good, route(stream, rules, default)).alias("topic"),
+        F.when(good, route(stream, rules, default, prefix)).alias("topic"),
         F.when(good, stream_symbol(stream)).alias("symbol"),
         F.when(good, stream).alias("stream"),
         F.when(good, _data_text()).alias("data"),

@@ -46,13 +46,13 @@ def trade_record_quarantine(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Groups of records sharing topic and byte-identical value, e.g. producer retries.
 
-    Records are grouped on a SHA-256 digest and the length of the value instead
-    of the value itself, which keeps the shuffle small; a digest collision
-    between different values is not a practical concern.
+    Records are grouped on the 32-byte SHA-256 digest and the length of the
+    value instead of the value itself, which keeps the shuffle small; a digest
+    collision between different values is not a practical concern.
     """
     keyed = records.filter(F.col("value").isNotNull()).select(
         "topic",
-        F.sha2(F.col("value"), 256).alias("digest"),
+        F.unhex(F.sha2(F.col("value"), 256)).alias("digest"),
         F.length("value").alias("size"),
         "partition",
         "offset",

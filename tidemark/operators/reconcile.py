@@ -28,7 +28,7 @@ def latest_closed_klines(kline_records: DataFrame, interval: str = "1m") -> Data
     k = closed_klines(kline_records, interval)
     k = k.withColumn("rk", arrival_order_key(F.col("record_ts"), F.col("partition"), F.col("offset")))
     values = ["open_dec", "high_dec", "low_dec", "close_dec", "volume_dec", "trades"]
-    return k.groupBy("symbol", "window_start").agg(*[F.max_by(v, "rk").alias(v) for v in values])
+    return k.groupBy("window_start", "symbol").agg(*[F.max_by(v, "rk").alias(v) for v in values])
 
 
 def reconcile_candles(trades: DataFrame, kline_records: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -53,7 +53,9 @@ def reconcile_candles(trades: DataFrame, kline_records: DataFrame, tolerance: fl
         F.lit(True).alias("x_present"),
     )
     derived = derived.withColumn("d_present", F.lit(True))
-    j = derived.join(exchange, ["symbol", "window_start"], "full_outer")
+    # Both sides are hash-partitioned on (window_start, symbol) by their aggregations,
+    # so the join reuses that partitioning instead of shuffling again.
+    j = derived.join(exchange, ["window_start", "symbol"], "full_outer")
     diffs = {f: (F.col(f"d_{f}").cast(AMOUNT) - F.col(f"x_{f}").cast(AMOUNT)) for f in FIELDS}
     tol = F.lit(tolerance).cast(AMOUNT)
     within = None

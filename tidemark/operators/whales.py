@@ -62,7 +62,7 @@ def whale_share_per_candle(trades: DataFrame, min_notional: float = 10_000.0) ->
     )
 
 
-def notional_quantiles(trades: DataFrame, quantiles: list[float], accuracy: int = 100_000) -> DataFrame:
+def notional_quantiles(trades: DataFrame, quantiles: list[float], accuracy: int = 10_000) -> DataFrame:
     """Exact trade count and approximate notional quantiles per symbol.
 
     ``percentile_approx`` merges per-partition sketches, so a symbol with a
@@ -76,7 +76,7 @@ def notional_quantiles(trades: DataFrame, quantiles: list[float], accuracy: int
     )
 
 
-def adaptive_whale_trades(trades: DataFrame, quantile: float = 0.999, accuracy: int = 100_000) -> DataFrame:
+def adaptive_whale_trades(trades: DataFrame, quantile: float = 0.999, accuracy: int = 10_000) -> DataFrame:
     """Trades at or above their own symbol's approximate ``quantile`` of notional.
 
     Thresholds are one row per symbol; they are joined back to the trades

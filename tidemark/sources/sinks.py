@@ -76,3 +76,34 @@ def kafka_sink_options(bootstrap: str, checkpoint: str, extra: dict[str, str] |
     }
     opts.update(extra or {})
     return opts
+
+
+def write_topics(records: DataFrame, bootstrap: str | None = None, path: str | None = None) -> None:
+    """Write broker-shaped rows (``topic, key, value``) to their topics.
+
+    With ``bootstrap`` the rows go to Kafka, each to the topic in its ``topic``
+    column, with all acknowledgements and gzip batches.  With ``path`` they are
+    landed as Parquet partitioned by topic, the layout the readers here expect.
+    """
+    if (bootstrap is None) == (path is None):
+        raise ValueError("give exactly one of bootstrap or path")
+    if bootstrap is not None:
+        opts = kafka_sink_options(bootstrap, checkpoint="")
+        opts.pop("checkpointLocation")
+        records.select("topic", "key", "value").write.format("kafka").options(**opts).save()
+    else:
+        records.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def jdbc_store_writer(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "update") -> DataStreamWriter:
+    """Stream writer appending every micro-batch to a JDBC table with its ``batch_id``.
+
+    A JDBC append is at-least-once when a batch is replayed, so each row carries
+    the batch id and readers keep the newest version per key (as
+    :func:`read_latest` does for the Parquet store).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.jdbc(url, table, mode="append", properties=properties or {})
+
+    return df.writeStream.outputMode(mode).foreachBatch(write)
