@@ -176,13 +176,10 @@ def kline_view(records: DataFrame) -> DataFrame:
 def kline_status(records: DataFrame, intervals: list[str] | None = None) -> DataFrame:
     """Interval label, close, volume and closed/in-progress status per snapshot."""
     intervals = intervals or KLINE_INTERVALS
-    interval = J.text(ENV, "$.data.k.i")
     closed = F.coalesce(J.boolean(ENV, "$.data.k.x"), F.lit(False))
     return (
-        envelopes(records)
-        .filter(F.col("is_envelope"))
-        .select("partition", "offset", "symbol", "env", interval.alias("interval"))
-        .filter(F.col("interval").isin(*intervals))
+        envelopes(records, interval=J.text(ENV, "$.data.k.i"))
+        .filter(F.col("is_envelope") & F.col("interval").isin(*intervals))
         .select(
             "partition",
             "offset",
@@ -211,9 +208,9 @@ def closed_klines(records: DataFrame, interval: str = "1m") -> DataFrame:
     def zero_dec(path: str) -> Column:
         return F.coalesce(J.raw_text(ENV, "$.data.k." + path).try_cast(AMOUNT), F.lit(0).cast(AMOUNT))
 
+    e = envelopes(records, k_size=F.size(k), closed=J.boolean(ENV, "$.data.k.x"), interval=J.text(ENV, "$.data.k.i"))
     return (
-        envelopes(records)
-        .filter((F.size(k) > 0) & (J.boolean(ENV, "$.data.k.x") == F.lit(True)) & (J.text(ENV, "$.data.k.i") == F.lit(interval)))
+        e.filter((F.col("k_size") > 0) & (F.col("closed") == F.lit(True)) & (F.col("interval") == F.lit(interval)))
         .select(
             "partition",
             "offset",

@@ -25,26 +25,20 @@ def latest_order(e_ms: str = "e_ms") -> Column:
     return F.struct(F.col(e_ms), F.col("timestamp"), F.col("partition"), F.col("offset"))
 
 
-def _events(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-    """Envelopes of the given feeds with a text symbol and an integer ``E`` (``e_ms``, ``e_ts``)."""
-    e = envelopes(records).filter(F.col("feed").isin(*feeds) & F.col("symbol").isNotNull())
-    e = e.withColumn("e_ms", J.integer(ENV, "$.data.E"))
-    return e.filter(F.col("e_ms").isNotNull()).withColumn("e_ts", ms_to_ts(F.col("e_ms")))
+def _events(records: DataFrame, feeds: tuple[str, ...], **fields: Column) -> DataFrame:
+    """Envelopes of the given feeds with a text symbol and an integer ``E`` (``e_ms``, ``e_ts``).
+
+    ``fields`` are extracted together with ``E``, once per record.
+    """
+    e = envelopes(records, e_ms=J.integer(ENV, "$.data.E"), **fields)
+    e = e.filter(F.col("feed").isin(*feeds) & F.col("symbol").isNotNull() & F.col("e_ms").isNotNull())
+    return e.withColumn("e_ts", ms_to_ts(F.col("e_ms")))
 
 
 def quote_spread_minutes(records: DataFrame) -> DataFrame:
     """Per symbol and minute of E: quote count, spread statistics and closing quote."""
-    e = _events(records, ("bookTicker",))
-    q = e.select(
-        "symbol",
-        "e_ts",
-        "e_ms",
-        "timestamp",
-        "partition",
-        "offset",
-        J.number(ENV, "$.data.b").alias("bid"),
-        J.number(ENV, "$.data.a").alias("ask"),
-    ).filter(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+    e = _events(records, ("bookTicker",), bid=J.number(ENV, "$.data.b"), ask=J.number(ENV, "$.data.a"))
+    q = e.filter(F.col("bid").isNotNull() & F.col("ask").isNotNull())
     q = q.withColumn("spread", F.col("ask") - F.col("bid")).withColumn("o", latest_order())
     return q.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(
         F.count(F.lit(1)).alias("quotes"),
@@ -58,14 +52,14 @@ def quote_spread_minutes(records: DataFrame) -> DataFrame:
 
 def liquidation_volume(records: DataFrame) -> DataFrame:
     """Liquidated orders, quantity and notional per symbol, minute of E and side."""
-    e = _events(records, ("forceOrder",))
-    o = e.select(
-        "symbol",
-        "e_ts",
-        J.text(ENV, "$.data.o.S").alias("side"),
-        J.number(ENV, "$.data.o.q").alias("q"),
-        J.number(ENV, "$.data.o.p").alias("p"),
-    ).filter(F.col("side").isin("BUY", "SELL") & F.col("q").isNotNull() & F.col("p").isNotNull())
+    e = _events(
+        records,
+        ("forceOrder",),
+        side=J.text(ENV, "$.data.o.S"),
+        q=J.number(ENV, "$.data.o.q"),
+        p=J.number(ENV, "$.data.o.p"),
+    )
+    o = e.filter(F.col("side").isin("BUY", "SELL") & F.col("q").isNotNull() & F.col("p").isNotNull())
     return o.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol", "side").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("q").alias("quantity"),
@@ -75,16 +69,8 @@ def liquidation_volume(records: DataFrame) -> DataFrame:
 
 def funding_snapshots(records: DataFrame) -> DataFrame:
     """Per symbol and announced funding time: how the funding rate moved before it."""
-    e = _events(records, ("markPrice@1s", "fundingRate"))
-    r = e.select(
-        "symbol",
-        "e_ms",
-        "timestamp",
-        "partition",
-        "offset",
-        J.number(ENV, "$.data.r").alias("rate"),
-        J.integer(ENV, "$.data.T").alias("t_ms"),
-    ).filter(F.col("rate").isNotNull() & F.col("t_ms").isNotNull())
+    e = _events(records, ("markPrice@1s", "fundingRate"), rate=J.number(ENV, "$.data.r"), t_ms=J.integer(ENV, "$.data.T"))
+    r = e.filter(F.col("rate").isNotNull() & F.col("t_ms").isNotNull())
     r = r.withColumn("o", latest_order())
     return r.groupBy("symbol", ms_to_ts(F.col("t_ms")).alias("funding_ts")).agg(
         F.count(F.lit(1)).alias("updates"),
@@ -97,9 +83,8 @@ def funding_snapshots(records: DataFrame) -> DataFrame:
 
 def open_interest_series(records: DataFrame) -> DataFrame:
     """Per symbol and minute of E: the latest open interest and the number of readings."""
-    e = _events(records, ("openInterest",))
-    r = e.select("symbol", "e_ts", "e_ms", "timestamp", "partition", "offset", J.number(ENV, "$.data.oi").alias("oi"))
-    r = r.filter(F.col("oi").isNotNull()).withColumn("o", latest_order())
+    e = _events(records, ("openInterest",), oi=J.number(ENV, "$.data.oi"))
+    r = e.filter(F.col("oi").isNotNull()).withColumn("o", latest_order())
     return r.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(
         F.max_by("oi", "o").alias("open_interest"),
         F.count(F.lit(1)).alias("samples"),
@@ -136,13 +121,14 @@ def trade_feed_overlap(trades: DataFrame) -> DataFrame:
 
 def depth_activity_minutes(records: DataFrame) -> DataFrame:
     """Order-book churn per symbol and minute of T: updates, changes, removals, empty updates."""
-    e = envelopes(records).filter(F.col("feed").startswith("depth") & F.col("symbol").isNotNull())
+    e = envelopes(records, t_ts=ms_to_ts(J.integer(ENV, "$.data.T")))
+    e = e.filter(F.col("feed").startswith("depth") & F.col("symbol").isNotNull() & F.col("t_ts").isNotNull())
     d = e.select(
         "symbol",
-        ms_to_ts(J.integer(ENV, "$.data.T")).alias("t_ts"),
+        "t_ts",
         J.array_entries(ENV, "$.data.b").alias("bids"),
         J.array_entries(ENV, "$.data.a").alias("asks"),
-    ).filter(F.col("t_ts").isNotNull())
+    )
 
     def removed(entries: Column) -> Column:
         return F.coalesce(F.size(F.filter(entries, lambda x: J.number(x, "$[1]") == F.lit(0.0))), F.lit(0))
@@ -173,9 +159,8 @@ def minute_closes(trades: DataFrame) -> DataFrame:
 
 def minute_marks(records: DataFrame) -> DataFrame:
     """Latest mark price per symbol and minute of E."""
-    e = _events(records, ("markPrice@1s",))
-    m = e.select("symbol", "e_ts", "e_ms", "timestamp", "partition", "offset", J.number(ENV, "$.data.p").alias("p"))
-    m = m.filter(F.col("p").isNotNull()).withColumn("o", latest_order())
+    e = _events(records, ("markPrice@1s",), p=J.number(ENV, "$.data.p"))
+    m = e.filter(F.col("p").isNotNull()).withColumn("o", latest_order())
     return m.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(F.max_by("p", "o").alias("mark_price"))
 
 
@@ -231,12 +216,19 @@ def ticker_rows(records: DataFrame) -> DataFrame:
 
 def kline_board_rows(records: DataFrame) -> DataFrame:
     """Kline snapshots with text symbol and interval and an integer start time."""
-    e = envelopes(records).filter(F.col("feed").startswith("kline_") & F.col("symbol").isNotNull())
-    e = e.withColumn("e_ms", J.integer(ENV, "$.data.E"))
+    e = envelopes(
+        records,
+        e_ms=J.integer(ENV, "$.data.E"),
+        interval=J.text(ENV, "$.data.k.i"),
+        window_start=ms_to_ts(J.integer(ENV, "$.data.k.t")),
+    )
+    e = e.filter(
+        F.col("feed").startswith("kline_") & F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("window_start").isNotNull()
+    )
     k = e.select(
         "symbol",
-        J.text(ENV, "$.data.k.i").alias("interval"),
-        ms_to_ts(J.integer(ENV, "$.data.k.t")).alias("window_start"),
+        "interval",
+        "window_start",
         J.number(ENV, "$.data.k.o").alias("open"),
         J.number(ENV, "$.data.k.h").alias("high"),
         J.number(ENV, "$.data.k.l").alias("low"),
@@ -246,4 +238,4 @@ def kline_board_rows(records: DataFrame) -> DataFrame:
         J.boolean(ENV, "$.data.k.x").alias("is_candle_closed"),
         latest_order().alias("o"),
     )
-    return k.filter(F.col("interval").isNotNull() & F.col("window_start").isNotNull())
+    return k

@@ -98,8 +98,8 @@ def feed_coverage(records: DataFrame) -> DataFrame:
 
 def trade_latencies(records: DataFrame) -> DataFrame:
     """Trades (either trade feed) with ``lateness_ms`` = broker time minus trade time."""
-    e = envelopes(records).filter(F.col("feed").isin("aggTrade", "trade") & F.col("symbol").isNotNull())
-    t = e.select("symbol", "timestamp", J.integer(ENV, "$.data.T").alias("t_ms")).filter(F.col("t_ms").isNotNull())
+    e = envelopes(records, t_ms=J.integer(ENV, "$.data.T"))
+    t = e.filter(F.col("feed").isin("aggTrade", "trade") & F.col("symbol").isNotNull() & F.col("t_ms").isNotNull())
     return t.select("symbol", (F.unix_millis("timestamp") - F.col("t_ms")).alias("lateness_ms"))
 
 
@@ -129,14 +129,8 @@ def lateness_quantiles(records: DataFrame, quantiles: tuple[float, ...] = (0.5,
 
 def clock_lag_summary(records: DataFrame) -> DataFrame:
     """Per topic and feed: collector lag (ts - E) and broker lag (timestamp - ts) in ms."""
-    e = envelopes(records).filter(F.col("stream").isNotNull())
-    t = e.select(
-        "topic",
-        "feed",
-        "timestamp",
-        J.integer(ENV, "$.ts").alias("ts_ms"),
-        J.integer(ENV, "$.data.E").alias("e_ms"),
-    ).filter(F.col("ts_ms").isNotNull() & F.col("e_ms").isNotNull())
+    e = envelopes(records, ts_ms=J.integer(ENV, "$.ts"), e_ms=J.integer(ENV, "$.data.E"))
+    t = e.filter(F.col("stream").isNotNull() & F.col("ts_ms").isNotNull() & F.col("e_ms").isNotNull())
     t = t.select(
         "topic",
         "feed",
@@ -177,7 +171,8 @@ def feed_gaps(records: DataFrame, min_gap_seconds: float = 60.0) -> DataFrame:
 
 def kline_integrity_violations(records: DataFrame) -> DataFrame:
     """Closed exchange candles that break a basic candle law, with the laws broken."""
-    e = envelopes(records).filter(F.col("feed").startswith("kline_") & (J.boolean(ENV, "$.data.k.x") == F.lit(True)))
+    e = envelopes(records, closed=J.boolean(ENV, "$.data.k.x"))
+    e = e.filter(F.col("feed").startswith("kline_") & (F.col("closed") == F.lit(True)))
     k = e.select(
         "partition",
         "offset",

@@ -25,11 +25,23 @@ def spread(df: DataFrame) -> DataFrame:
     large scan never pays for this shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if input_splits(df) < cores:
         return df.repartition(cores)
     return df
 
 
+def input_splits(df: DataFrame) -> int:
+    """Number of partitions the scan of ``df`` produces.
+
+    Asked of the JVM plan directly, which costs milliseconds; building a Python
+    RDD for the same answer costs far more.  Falls back to the public route.
+    """
+    try:
+        return int(df._jdf.queryExecution().executedPlan().execute().getNumPartitions())
+    except Exception:
+        return df.rdd.getNumPartitions()
+
+
 def records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed topic table as a batch DataFrame, with the session set to UTC."""
     apply_defaults(spark)
