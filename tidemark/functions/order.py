@@ -39,7 +39,3 @@ def arrival_order_key(record_ts: Column, partition: Column, offset: Column) -> C
     us = F.unix_micros(record_ts)
     return (_d(us) * _scale(20) + _d(partition) * _scale(15) + _d(offset)).cast(KEY_TYPE)
 
-
-def position_key(partition: Column, offset: Column) -> Column:
-    """Orders by broker partition, then offset."""
-    return (_d(partition) * _scale(19) + _d(offset)).cast(KEY_TYPE)

@@ -16,25 +16,32 @@ from tidemark.functions.order import arrival_order_key
 from tidemark.functions.time import floor_ts, ms_to_ts
 from tidemark.operators.decode import ENV, envelopes
 
-# Quarantine reasons for trade-topic records, in the order they are checked.
-TRADE_REASONS = ["null_value", "not_json", "no_stream", "other_feed", "no_symbol", "bad_time", "bad_price", "bad_quantity"]
-
 # Candle laws checked on the exchange's closed candles, in reporting order.
 KLINE_LAWS = ["open_range", "close_range", "negative_volume", "bad_window", "negative_trades"]
 
 
 def trade_quarantine_reason() -> Column:
-    """First reason a parsed trade-topic record cannot become a trade, else null."""
-    return (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.col("is_envelope"), F.lit("not_json"))
-        .when(F.col("stream").isNull(), F.lit("no_stream"))
-        .when(~F.coalesce(F.col("feed").isin("aggTrade", "trade"), F.lit(False)), F.lit("other_feed"))
-        .when(F.col("symbol").isNull(), F.lit("no_symbol"))
-        .when(J.integer(ENV, "$.data.T").isNull(), F.lit("bad_time"))
-        .when(J.number(ENV, "$.data.p").isNull(), F.lit("bad_price"))
-        .when(J.number(ENV, "$.data.q").isNull(), F.lit("bad_quantity"))
-    )
+    """First reason a parsed trade-topic record cannot become a trade, else null.
+
+    Checked in order: ``null_value``, ``not_json`` (not a JSON object),
+    ``no_stream``, ``other_feed`` (neither aggTrade nor trade), ``no_symbol``,
+    ``bad_time`` (``T`` not an integer), ``bad_price``, ``bad_quantity`` (not a
+    finite number).
+    """
+    checks = [
+        ("null_value", F.col("value").isNull()),
+        ("not_json", ~F.col("is_envelope")),
+        ("no_stream", F.col("stream").isNull()),
+        ("other_feed", ~F.coalesce(F.col("feed").isin("aggTrade", "trade"), F.lit(False))),
+        ("no_symbol", F.col("symbol").isNull()),
+        ("bad_time", J.integer(ENV, "$.data.T").isNull()),
+        ("bad_price", J.number(ENV, "$.data.p").isNull()),
+        ("bad_quantity", J.number(ENV, "$.data.q").isNull()),
+    ]
+    expr = F
+    for reason, failed in checks:
+        expr = expr.when(failed, F.lit(reason))
+    return expr
 
 
 def trade_record_quarantine(records: DataFrame) -> DataFrame:
