@@ -117,3 +117,22 @@ def test_whale_threshold_is_inclusive(spark, golden):
     assert W.whale_trades(D.valid_trades(golden), None, None).count() == 0
     by_qty = W.whale_trades(D.valid_trades(golden), None, 3.0).select("offset").collect()
     assert sorted(r.offset for r in by_qty) == [5, 6]
+
+
+def test_volume_is_conserved_on_real_tables(spark, sf01):
+    from tidemark.plans.tables import records
+
+    trades = D.valid_trades(records(spark, sf01, "trade_records"))
+    total = trades.agg(F.sum("quantity_dec")).first()[0]
+    candles = C.candles(trades).agg(F.sum("volume"), F.sum("trades_count")).first()
+    assert candles[0] == total
+    assert candles[1] == trades.count()
+
+
+def test_multi_interval_nests_on_real_tables(spark, sf01):
+    from tidemark.plans.trades import multi_interval_candles
+
+    m = multi_interval_candles(spark, sf01)
+    per_interval = {r.interval: (r.n, r.v) for r in m.groupBy("interval").agg(F.sum("trades_count").alias("n"), F.sum("volume").alias("v")).collect()}
+    counts = {n for n, _ in per_interval.values()}
+    assert len(per_interval) == 15 and len(counts) == 1
