@@ -75,33 +75,42 @@ def run_update_to_store(df: DataFrame, store: str, checkpoint: str) -> Streaming
 def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
     """Append one micro-batch of records to the archive, skipping records already in it.
 
-    A record is identified by (topic, partition, offset).  Only the archive
-    partitions (topic, record_date) the batch touches are read to find what is
-    already there, so rerunning over the same records, or replaying a batch
-    after a failure, adds nothing.
+    A record is identified by (topic, partition, offset).  To find what is
+    already archived, only the archive partitions (topic, record_date) the
+    batch touches are read, and within them only each broker partition's
+    offset range in the batch, which Parquet row-group statistics prune.  So a
+    rerun over the same records, or a batch replayed after a failure, adds
+    nothing, and the lookup stays proportional to the batch.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
     try:
-        if os.path.exists(archive) or _has_files(spark, archive):
-            touched = batch.select("topic", "record_date").distinct().collect()
-            if touched:
-                cond = None
-                for r in touched:
-                    c = (F.col("topic") == F.lit(r["topic"])) & (F.col("record_date") == F.lit(r["record_date"]))
-                    cond = c if cond is None else (cond | c)
+        fresh = batch
+        if _path_exists(spark, archive):
+            ranges = (
+                batch.groupBy("topic", "record_date", "partition")
+                .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+                .collect()
+            )
+            cond = None
+            for r in ranges:
+                c = (
+                    (F.col("topic") == F.lit(r["topic"]))
+                    & (F.col("record_date") == F.lit(r["record_date"]))
+                    & (F.col("partition") == F.lit(r["partition"]))
+                    & F.col("offset").between(r["lo"], r["hi"])
+                )
+                cond = c if cond is None else (cond | c)
+            if cond is not None:
                 existing = spark.read.parquet(archive).filter(cond).select("topic", "partition", "offset")
-                batch_new = batch.join(existing, ["topic", "partition", "offset"], "left_anti")
-            else:
-                batch_new = batch
-        else:
-            batch_new = batch
-        batch_new.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
+                fresh = batch.join(existing, ["topic", "partition", "offset"], "left_anti")
+        fresh.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
     finally:
         batch.unpersist()
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -15,11 +15,16 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap (takes effect for new checkpoints)."""
+    """Keep large streaming state off the JVM heap (takes effect for new checkpoints).
+
+    With changelog checkpointing each micro-batch uploads only the state rows it
+    changed instead of a snapshot of the whole store.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or "HDFSBackedStateStoreProvider" in current:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
