@@ -121,3 +121,9 @@ def test_closed_kline_defaults(spark):
     view = {r.offset: r.is_candle_closed for r in D.kline_view(recs).collect()}
     assert view == {0: True, 1: False, 2: None, 3: True}
     assert [r.offset for r in D.closed_klines(recs, "1M").collect()] == [3]
+
+
+def test_good_and_bad_partition_the_frames(spark):
+    good, bad = I.partition_frames(frames(spark, FRAMES))
+    assert good.count() + bad.count() == len(FRAMES)
+    assert sorted(r.offset for r in bad.collect()) == [8, 9, 10, 11]

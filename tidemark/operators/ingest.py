@@ -98,6 +98,12 @@ def split_malformed(frames: DataFrame, required: list[str] | tuple[str, ...] = (
     return p.select("offset", F.col("reason").isNull().alias("good"), "reason")
 
 
+def partition_frames(frames: DataFrame, required: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: parsed well-formed frames, and malformed ones with their reason."""
+    p = parse_frames(frames).withColumn("reason", frame_reason(required))
+    return p.filter(F.col("reason").isNull()).drop("reason"), p.filter(F.col("reason").isNotNull())
+
+
 def select_feeds(frames: DataFrame, feeds: list[str] | str, symbols: list[str] | None = None) -> DataFrame:
     """Frames of subscribed feeds: stream equal to ``lower(symbol)@feed``.
 

@@ -8,9 +8,11 @@ the committed offsets: nothing is lost and nothing is read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sources.sinks import console_writer, versioned_store_writer
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -51,3 +53,14 @@ def start_continuous(writer: DataStreamWriter, checkpoint: str, trigger: str, na
 def progress_rows(query: StreamingQuery) -> list[tuple[int, int]]:
     """``(batch_id, input rows)`` of every micro-batch the query ran."""
     return [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
+
+
+def write_console(df: DataFrame, checkpoint: str, mode: str = "append", trigger: str = "1 minute", truncate: bool = False) -> StreamingQuery:
+    """Start printing every micro-batch of a stream to the console at a fixed trigger."""
+    return start_continuous(console_writer(df, mode, truncate=truncate), checkpoint, trigger)
+
+
+def write_store(df: DataFrame, store: str, checkpoint: str, trigger: str = "1 minute", mode: str = "update") -> StreamingQuery:
+    """Start loading a stream into a versioned store (read it with ``read_latest``)."""
+    use_rocksdb_state(df.sparkSession)
+    return start_continuous(versioned_store_writer(df, store, mode), checkpoint, trigger)
