@@ -134,3 +134,18 @@ def test_read_from_positions(spark, sf001):
     got = read_topic_from_offsets(spark, sf001, start={0: 100})
     want = allrecs.filter((F.col("partition") != 0) | (F.col("offset") >= 100))
     assert got.count() == want.count()
+
+
+def test_many_micro_batches_equal_the_batch_result(spark, sf01, work):
+    from tidemark.plans.tables import records as landed
+    from tidemark.plans.trades import candles_1m
+
+    recs = landed(spark, sf01, "trade_records")
+    segments = segment_records(recs, os.path.join(work, "segments"), 2000)
+    stream = JOBS.candle_stream(stream_records(spark, segments, max_files_per_trigger=1))
+    store = os.path.join(work, "store")
+    q = run_until_caught_up(S.versioned_store_writer(stream, store), os.path.join(work, "cp"))
+    assert len(progress_rows(q)) > 3
+    got = S.read_latest(spark, store, ["window_start", "symbol"], C.CANDLE_COLUMNS)
+    want = candles_1m(spark, sf01)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
