@@ -68,3 +68,19 @@ def array_size(v: Column, path: str) -> Column:
 def array_entries(v: Column, path: str) -> Column:
     """The entries of an array member as ``array<variant>``; null when not an array."""
     return F.try_variant_get(v, path, "array<variant>")
+
+
+def text_of(v: Column) -> Column:
+    """A variant value when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
+def boolean_of(v: Column) -> Column:
+    """A variant value when it is a JSON boolean, else null."""
+    return F.when(F.schema_of_variant(v) == F.lit("BOOLEAN"), F.variant_get(v, "$", "boolean"))
+
+
+def number_of_text(t: Column) -> Column:
+    """A finite number from the text of a JSON number or numeric string, else null."""
+    d = t.try_cast("double")
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(_INF)), d)

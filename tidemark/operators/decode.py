@@ -90,6 +90,12 @@ def raw_trades(records: DataFrame) -> DataFrame:
     )
 
 
+# Members a trade needs.  ``stream``, ``symbol`` and ``m`` stay variants so their
+# JSON type can be checked; numbers are read as the text they were written as
+# (a JSON number or a string), which the parser copies without building a tree.
+TRADE_SCHEMA = "stream variant, symbol variant, data struct<p string, q string, T string, m variant>"
+
+
 def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) -> DataFrame:
     """Trades usable for candles: text symbol and numeric price, quantity and time.
 
@@ -97,13 +103,27 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     price_dec, quantity_dec, event_ms, is_buyer_maker, event_ts``.  ``price_dec`` and
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
+
+    Trades are most of the traffic, so this path parses only the members it
+    needs (``from_json`` with :data:`TRADE_SCHEMA`) instead of the whole
+    message; both the parse and the field extraction sit in generators so
+    later filters reuse them.
     """
-    e = envelopes(
-        records,
-        price=J.number(ENV, "$.data.p"),
-        quantity=J.number(ENV, "$.data.q"),
-        event_ms=F.floor(J.number(ENV, "$.data.T")),
+    doc = F.from_json(F.col("value").cast("string"), TRADE_SCHEMA)
+    parsed = records.select("partition", "offset", "timestamp", F.explode(F.array(doc)).alias("j"))
+    data = F.col("j.data")
+    fields = F.struct(
+        J.text_of(F.col("j.stream")).alias("stream"),
+        J.text_of(F.col("j.symbol")).alias("symbol"),
+        J.number_of_text(data["p"]).alias("price"),
+        J.number_of_text(data["q"]).alias("quantity"),
+        data["p"].alias("p_text"),
+        data["q"].alias("q_text"),
+        F.floor(J.number_of_text(data["T"])).alias("event_ms"),
+        J.boolean_of(data["m"]).alias("is_buyer_maker"),
     )
+    e = parsed.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
+    e = e.withColumn("feed", feed_type(F.col("stream")))
     trades = e.filter(
         _feed_is(*feeds)
         & F.col("symbol").isNotNull()
@@ -119,10 +139,10 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
         "feed",
         "price",
         "quantity",
-        J.raw_text(ENV, "$.data.p").try_cast(AMOUNT).alias("price_dec"),
-        J.raw_text(ENV, "$.data.q").try_cast(AMOUNT).alias("quantity_dec"),
+        F.col("p_text").try_cast(AMOUNT).alias("price_dec"),
+        F.col("q_text").try_cast(AMOUNT).alias("quantity_dec"),
         "event_ms",
-        J.boolean(ENV, "$.data.m").alias("is_buyer_maker"),
+        "is_buyer_maker",
         F.timestamp_millis("event_ms").alias("event_ts"),
     )
 
