@@ -25,7 +25,9 @@ def test_candles_are_one_hash_aggregation_with_one_exchange(spark, sf01):
 def test_the_value_is_parsed_once(spark, sf01):
     recs = read_records(spark, f"{sf01}/trade_records.parquet")
     plan = plan_text(C.candles(D.valid_trades(recs)))
-    assert plan.count("from_json") == 1 and "parseJson" not in plan
+    # One targeted parse; the full parse appears only as the fallback for flagged messages.
+    assert plan.count("from_json") == 1 and plan.count("parseJson") == 1
+    assert re.search(r"CASE WHEN isnull\(j#\d+\._corrupt\) THEN true ELSE isnotnull\(static_invoke\(VariantExpressionEvalUtils\.parseJson", plan)
     depth = read_records(spark, f"{sf01}/depth_records.parquet")
     from tidemark.operators.market import depth_activity_minutes
 

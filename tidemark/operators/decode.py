@@ -61,41 +61,79 @@ def _event_ts(path: str = "$.data.E") -> Column:
     return ms_to_ts(J.integer(ENV, path))
 
 
+# Members a trade message carries.  ``stream``, ``symbol`` and ``m`` stay variants
+# so their JSON type can be checked; numbers are read as the text they were
+# written as (a JSON number or a string), which the parser copies without
+# building a tree for the rest of the message.
+TRADE_SCHEMA = "stream variant, symbol variant, data struct<p string, q string, T string, t string, m variant>, _corrupt string"
+# The same ``data`` members renamed by position: ``T`` (trade time) and ``t``
+# (trade id) differ only in case, which column names cannot.
+TRADE_DATA = "struct<p string, q string, trade_time string, trade_id string, m variant>"
+
+
+def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Trade-topic records of the given feed types with their trade members.
+
+    Trades are most of the traffic, so this path parses only the members it
+    needs (``from_json`` with :data:`TRADE_SCHEMA`) instead of the whole
+    message.  Both the parse and the field extraction sit in generators so
+    later filters reuse them.  Output: ``partition, offset, timestamp,
+    stream, symbol, feed, price, quantity, p_text, q_text, t_text,
+    trade_id_text, is_buyer_maker``.
+    """
+    text = F.col("value").cast("string")
+    doc = F.from_json(text, TRADE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = records.select("partition", "offset", "timestamp", "value", F.explode(F.array(doc)).alias("j"))
+    # A message the parser flags is either cut short (skipped) or valid JSON with a
+    # member of another type (kept, that member null); only flagged messages,
+    # which are rare, are parsed in full to tell the two apart.
+    readable = F.when(F.col("j._corrupt").isNull(), F.lit(True)).otherwise(J.parse_json(text).isNotNull())
+    parsed = parsed.filter(readable).drop("value")
+    data = F.col("j.data").cast(TRADE_DATA)
+    fields = F.struct(
+        J.text_of(F.col("j.stream")).alias("stream"),
+        J.text_of(F.col("j.symbol")).alias("symbol"),
+        J.number_of_text(data["p"]).alias("price"),
+        J.number_of_text(data["q"]).alias("quantity"),
+        data["p"].alias("p_text"),
+        data["q"].alias("q_text"),
+        data["trade_time"].alias("t_text"),
+        data["trade_id"].alias("trade_id_text"),
+        J.boolean_of(data["m"]).alias("is_buyer_maker"),
+    )
+    e = parsed.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
+    return e.withColumn("feed", feed_type(F.col("stream"))).filter(_feed_is(*feeds))
+
+
 def agg_trades(records: DataFrame) -> DataFrame:
     """Aggregate-trade messages as typed trades, one row per record."""
-    return envelopes(records).filter(_feed_is("aggTrade")).select(
+    return trade_messages(records, ("aggTrade",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.p").alias("price"),
-        J.number(ENV, "$.data.q").alias("quantity"),
-        _event_ts("$.data.T").alias("event_ts"),
-        J.boolean(ENV, "$.data.m").alias("is_buyer_maker"),
+        "price",
+        "quantity",
+        ms_to_ts(F.col("t_text").try_cast("bigint")).alias("event_ts"),
+        "is_buyer_maker",
         F.col("timestamp").alias("record_ts"),
     )
 
 
 def raw_trades(records: DataFrame) -> DataFrame:
     """Individual (unaggregated) trade messages, one row per record."""
-    return envelopes(records).filter(_feed_is("trade")).select(
+    return trade_messages(records, ("trade",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.p").alias("price"),
-        J.number(ENV, "$.data.q").alias("quantity"),
-        _event_ts("$.data.T").alias("event_ts"),
-        J.integer(ENV, "$.data.t").alias("trade_id"),
-        J.boolean(ENV, "$.data.m").alias("is_buyer_maker"),
+        "price",
+        "quantity",
+        ms_to_ts(F.col("t_text").try_cast("bigint")).alias("event_ts"),
+        F.col("trade_id_text").try_cast("bigint").alias("trade_id"),
+        "is_buyer_maker",
         F.col("timestamp").alias("record_ts"),
     )
 
 
-# Members a trade needs.  ``stream``, ``symbol`` and ``m`` stay variants so their
-# JSON type can be checked; numbers are read as the text they were written as
-# (a JSON number or a string), which the parser copies without building a tree.
-TRADE_SCHEMA = "stream variant, symbol variant, data struct<p string, q string, T string, m variant>"
-
-
 def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) -> DataFrame:
     """Trades usable for candles: text symbol and numeric price, quantity and time.
 
@@ -103,30 +141,10 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     price_dec, quantity_dec, event_ms, is_buyer_maker, event_ts``.  ``price_dec`` and
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
-
-    Trades are most of the traffic, so this path parses only the members it
-    needs (``from_json`` with :data:`TRADE_SCHEMA`) instead of the whole
-    message; both the parse and the field extraction sit in generators so
-    later filters reuse them.
     """
-    doc = F.from_json(F.col("value").cast("string"), TRADE_SCHEMA)
-    parsed = records.select("partition", "offset", "timestamp", F.explode(F.array(doc)).alias("j"))
-    data = F.col("j.data")
-    fields = F.struct(
-        J.text_of(F.col("j.stream")).alias("stream"),
-        J.text_of(F.col("j.symbol")).alias("symbol"),
-        J.number_of_text(data["p"]).alias("price"),
-        J.number_of_text(data["q"]).alias("quantity"),
-        data["p"].alias("p_text"),
-        data["q"].alias("q_text"),
-        F.floor(J.number_of_text(data["T"])).alias("event_ms"),
-        J.boolean_of(data["m"]).alias("is_buyer_maker"),
-    )
-    e = parsed.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
-    e = e.withColumn("feed", feed_type(F.col("stream")))
-    trades = e.filter(
-        _feed_is(*feeds)
-        & F.col("symbol").isNotNull()
+    t = trade_messages(records, feeds).withColumn("event_ms", F.floor(J.number_of_text(F.col("t_text"))))
+    trades = t.filter(
+        F.col("symbol").isNotNull()
         & F.col("price").isNotNull()
         & F.col("quantity").isNotNull()
         & F.col("event_ms").between(-62135596800000, 253402300799999)

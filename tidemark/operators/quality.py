@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.order import arrival_order_key
 from tidemark.functions.time import floor_ts, ms_to_ts
-from tidemark.operators.decode import ENV, envelopes
+from tidemark.operators.decode import ENV, envelopes, trade_messages
 
 # Candle laws checked on the exchange's closed candles, in reporting order.
 KLINE_LAWS = ["open_range", "close_range", "negative_volume", "bad_window", "negative_trades"]
@@ -105,8 +105,8 @@ def feed_coverage(records: DataFrame) -> DataFrame:
 
 def trade_latencies(records: DataFrame) -> DataFrame:
     """Trades (either trade feed) with ``lateness_ms`` = broker time minus trade time."""
-    e = envelopes(records, t_ms=J.integer(ENV, "$.data.T"))
-    t = e.filter(F.col("feed").isin("aggTrade", "trade") & F.col("symbol").isNotNull() & F.col("t_ms").isNotNull())
+    e = trade_messages(records, ("aggTrade", "trade")).withColumn("t_ms", F.col("t_text").try_cast("bigint"))
+    t = e.filter(F.col("symbol").isNotNull() & F.col("t_ms").isNotNull())
     return t.select("symbol", (F.unix_millis("timestamp") - F.col("t_ms")).alias("lateness_ms"))
 
 

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A member of the wrong JSON type nulls that member only, not the whole message.
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 
