@@ -21,7 +21,7 @@ from tidemark.operators.candles import CANDLE_COLUMNS
 from tidemark.plans.tables import RECORD_TABLES, records, table_path
 from tidemark.session import apply_defaults, new_work_dir
 from tidemark.sources import sinks as S
-from tidemark.sources.topics import RECORD_COLUMNS, from_positions, segment_records, stream_frames, stream_records
+from tidemark.sources.topics import RECORD_COLUMNS, from_positions, read_records, segment_records, stream_frames, stream_records
 from tidemark.streaming import jobs as JOBS
 from tidemark.streaming.runner import progress_rows, run_until_caught_up
 
@@ -137,8 +137,9 @@ def read_topic_from_offsets(spark: SparkSession, data_dir: str, table: str = "tr
 def replay_topic_capped(spark: SparkSession, data_dir: str, table: str = "trade_records", max_per_trigger: int = 1000) -> DataFrame:
     """Replay a topic's whole history in micro-batches of at most ``max_per_trigger`` records."""
     work, out, cp = _work(spark, "replay_topic_capped")
-    segments = segment_records(records(spark, data_dir, table), os.path.join(work, "segments"), max_per_trigger)
     apply_defaults(spark)
+    landed = read_records(spark, table_path(data_dir, table))
+    segments = segment_records(landed, os.path.join(work, "segments"), max_per_trigger)
     stream = stream_records(spark, segments, max_files_per_trigger=1)
     query = JOBS.run_append_to_files(stream, out, cp)
     largest = max((n for _, n in progress_rows(query)), default=0)
