@@ -149,3 +149,15 @@ def test_many_micro_batches_equal_the_batch_result(spark, sf01, work):
     got = S.read_latest(spark, store, ["window_start", "symbol"], C.CANDLE_COLUMNS)
     want = candles_1m(spark, sf01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_append_with_watermark_emits_exactly_the_closed_windows(spark, sf01):
+    from tidemark.plans.streams import candles_append_watermark
+    from tidemark.plans.tables import records as landed
+    from tidemark.plans.trades import candles_1m
+
+    got = candles_append_watermark(spark, sf01, watermark="10 minutes")
+    latest = D.valid_trades(landed(spark, sf01, "trade_records")).agg(F.max("event_ts")).first()[0]
+    cutoff = F.lit(latest) - F.expr("INTERVAL 10 MINUTES")
+    want = candles_1m(spark, sf01).filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= cutoff)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
