@@ -2,10 +2,12 @@
 
 A broker record is ``key, value, topic, partition, offset, timestamp`` with
 ``value`` a UTF-8 JSON envelope ``{"symbol", "stream", "data", "ts"}``.
-:func:`envelopes` parses each value exactly once into a variant; every decoder
-then reads its fields from that variant with case-sensitive paths.  A decoder
-keeps a record when its feed type matches, and turns a missing or malformed
-field into null instead of dropping the record or failing the job.
+:func:`envelopes` parses each value exactly once into a variant, and the feed
+decoders read their fields from it with case-sensitive paths.  Trade messages,
+most of the traffic, take a cheaper route: :func:`trade_messages` parses only
+the members a trade needs.  A decoder keeps a record when its feed type
+matches, and turns a missing or malformed field into null instead of dropping
+the record or failing the job.
 
 All functions take and return DataFrames and work on batch and streaming input.
 """
