@@ -80,31 +80,33 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     needs (``from_json`` with :data:`TRADE_SCHEMA`) instead of the whole
     message.  Both the parse and the field extraction sit in generators so
     later filters reuse them.  Output: ``partition, offset, timestamp,
-    stream, symbol, feed, price, quantity, p_text, q_text, t_text,
+    stream, symbol, feed, price, quantity, p_text, q_text, t_text, event_ms,
     trade_id_text, is_buyer_maker``.
     """
     text = F.col("value").cast("string")
     doc = F.from_json(text, TRADE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = records.select("partition", "offset", "timestamp", "value", F.explode(F.array(doc)).alias("j"))
+    parsed = records.select("partition", "offset", "timestamp", text.alias("text"), F.explode(F.array(doc)).alias("j"))
     # A message the parser flags is either cut short (skipped) or valid JSON with a
     # member of another type (kept, that member null); only flagged messages,
     # which are rare, are parsed in full to tell the two apart.
-    readable = F.when(F.col("j._corrupt").isNull(), F.lit(True)).otherwise(J.parse_json(text).isNotNull())
-    parsed = parsed.filter(readable).drop("value")
+    readable = F.when(F.col("j._corrupt").isNull(), F.lit(True)).otherwise(J.parse_json(F.col("text")).isNotNull())
     data = F.col("j.data").cast(TRADE_DATA)
+    stream = J.text_of(F.col("j.stream"))
     fields = F.struct(
-        J.text_of(F.col("j.stream")).alias("stream"),
+        stream.alias("stream"),
         J.text_of(F.col("j.symbol")).alias("symbol"),
+        feed_type(stream).alias("feed"),
         J.number_of_text(data["p"]).alias("price"),
         J.number_of_text(data["q"]).alias("quantity"),
         data["p"].alias("p_text"),
         data["q"].alias("q_text"),
         data["trade_time"].alias("t_text"),
+        F.floor(J.number_of_text(data["trade_time"])).alias("event_ms"),
         data["trade_id"].alias("trade_id_text"),
         J.boolean_of(data["m"]).alias("is_buyer_maker"),
     )
-    e = parsed.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
-    return e.withColumn("feed", feed_type(F.col("stream"))).filter(_feed_is(*feeds))
+    e = parsed.filter(readable).select("partition", "offset", "timestamp", F.inline(F.array(fields)))
+    return e.filter(_feed_is(*feeds))
 
 
 def agg_trades(records: DataFrame) -> DataFrame:
@@ -144,8 +146,7 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
     """
-    t = trade_messages(records, feeds).withColumn("event_ms", F.floor(J.number_of_text(F.col("t_text"))))
-    trades = t.filter(
+    trades = trade_messages(records, feeds).filter(
         F.col("symbol").isNotNull()
         & F.col("price").isNotNull()
         & F.col("quantity").isNotNull()
