@@ -82,6 +82,10 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     later filters reuse them.  Output: ``partition, offset, timestamp,
     stream, symbol, feed, price, quantity, p_text, q_text, t_text, event_ms,
     trade_id_text, is_buyer_maker``.
+
+    A message whose ``data`` is not an object keeps its row with null trade
+    fields; that relies on ``spark.sql.json.enablePartialResults``, which
+    :func:`tidemark.session.apply_defaults` turns on.
     """
     text = F.col("value").cast("string")
     doc = F.from_json(text, TRADE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
