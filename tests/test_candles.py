@@ -136,3 +136,17 @@ def test_multi_interval_nests_on_real_tables(spark, sf01):
     per_interval = {r.interval: (r.n, r.v) for r in m.groupBy("interval").agg(F.sum("trades_count").alias("n"), F.sum("volume").alias("v")).collect()}
     counts = {n for n, _ in per_interval.values()}
     assert len(per_interval) == 15 and len(counts) == 1
+
+
+def test_non_json_spellings_are_unparseable(spark):
+    # Made-up messages in spellings some parsers accept but JSON does not.
+    from tests.records import T0
+
+    bad = [
+        b"{'symbol':'AAA','stream':'aaa@aggTrade','data':{'p':'1','q':'1','T':1}}",
+        b'{"symbol":"AAA","stream":"aaa@aggTrade","data":{"p":NaN,"q":"1","T":1}}',
+    ]
+    rows = [("AAA", v, "trade", 0, i, T0) for i, v in enumerate(bad)]
+    recs = records(spark, rows)
+    assert D.agg_trades(recs).count() == 0
+    assert D.valid_trades(recs).count() == 0

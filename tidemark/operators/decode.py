@@ -88,7 +88,9 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     :func:`tidemark.session.apply_defaults` turns on.
     """
     text = F.col("value").cast("string")
-    doc = F.from_json(text, TRADE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    # Strict JSON: no single-quoted strings and no bare NaN/Infinity tokens.
+    options = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    doc = F.from_json(text, TRADE_SCHEMA, options)
     parsed = records.select("partition", "offset", "timestamp", text.alias("text"), F.explode(F.array(doc)).alias("j"))
     # A message the parser flags is either cut short (skipped) or valid JSON with a
     # member of another type (kept, that member null); only flagged messages,
