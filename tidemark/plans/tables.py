@@ -22,19 +22,22 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small landing of one large row group would otherwise be decoded by a
     single task.  Inputs that already have enough splits are left alone, so a
-    large scan never pays for this shuffle.
+    large scan never pays for this shuffle; so is any input whose split count
+    cannot be asked (a remote session).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_splits(df) < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = input_splits(df)
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def input_splits(df: DataFrame) -> int:
     """Number of partitions the scan of ``df`` produces.
 
     Asked of the JVM plan directly, which costs milliseconds; building a Python
-    RDD for the same answer costs far more.  Falls back to the public route.
+    RDD for the same answer costs far more, so that is only the fallback.
     """
     try:
         return int(df._jdf.queryExecution().executedPlan().execute().getNumPartitions())
