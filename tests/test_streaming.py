@@ -161,3 +161,27 @@ def test_append_with_watermark_emits_exactly_the_closed_windows(spark, sf01):
     cutoff = F.lit(latest) - F.expr("INTERVAL 10 MINUTES")
     want = candles_1m(spark, sf01).filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= cutoff)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compacted_store_reads_the_same(spark, sf01, work):
+    from tidemark.plans.tables import records as landed
+
+    recs = landed(spark, sf01, "trade_records")
+    landing = os.path.join(work, "landing")
+    store = os.path.join(work, "store")
+    keys = ["window_start", "symbol"]
+
+    def run():
+        stream = JOBS.candle_stream(stream_records(spark, landing, max_files_per_trigger=1))
+        run_until_caught_up(S.versioned_store_writer(stream, store), os.path.join(work, "cp"))
+
+    recs.filter(F.col("offset") % 2 == 0).repartition(3).write.parquet(landing)
+    run()
+    snapshot = os.path.join(work, "snap")
+    upto = S.compact_store(spark, store, keys, C.CANDLE_COLUMNS, snapshot)
+    recs.filter(F.col("offset") % 2 == 1).repartition(3).write.mode("append").parquet(landing)
+    run()
+    full = S.read_latest(spark, store, keys, C.CANDLE_COLUMNS)
+    compacted = S.read_latest(spark, store, keys, C.CANDLE_COLUMNS, snapshot=snapshot)
+    assert upto >= 1 and spark.read.parquet(store).agg(F.max("batch_id")).first()[0] > upto
+    assert compacted.exceptAll(full).count() == 0 and full.exceptAll(compacted).count() == 0

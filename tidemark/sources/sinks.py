@@ -34,16 +34,52 @@ def versioned_store_writer(df: DataFrame, store: str, mode: str = "update") -> D
     return df.writeStream.outputMode(mode).foreachBatch(lambda b, i: write_batch_version(b, i, store))
 
 
-def read_latest(spark: SparkSession, store: str, keys: list[str], columns: list[str]) -> DataFrame:
+def _versions(spark: SparkSession, store: str, columns: list[str], snapshot: str | None, upto: int | None = None) -> DataFrame:
+    """Stored versions (``columns`` plus ``batch_id``), newest batch last.
+
+    With a ``snapshot``, only the store's batches after it are read (partition
+    pruning on ``batch_id``); with ``upto``, none after that batch.
+    """
+    stored = spark.read.parquet(store).select(*columns, "batch_id")
+    if upto is not None:
+        stored = stored.filter(F.col("batch_id") <= F.lit(upto))
+    if snapshot is None:
+        return stored
+    base = spark.read.parquet(snapshot).select(*columns, "batch_id")
+    since = base.agg(F.max("batch_id")).first()[0]
+    if since is None:
+        return stored
+    return base.unionByName(stored.filter(F.col("batch_id") > F.lit(since)))
+
+
+def _newest(versions: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    return versions.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*columns)
+
+
+def read_latest(spark: SparkSession, store: str, keys: list[str], columns: list[str], snapshot: str | None = None) -> DataFrame:
     """The newest version of each key in a versioned store.
 
     One hash aggregation: every value column is ``max_by(column, batch_id)``;
-    a key appears at most once per batch, so the newest batch decides.
+    a key appears at most once per batch, so the newest batch decides.  With a
+    ``snapshot`` written by :func:`compact_store`, the snapshot stands in for
+    every batch it covers.
     """
-    stored = spark.read.parquet(store)
-    values = [c for c in columns if c not in keys]
-    latest = stored.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
-    return latest.select(*columns)
+    return _newest(_versions(spark, store, columns, snapshot), keys, columns)
+
+
+def compact_store(spark: SparkSession, store: str, keys: list[str], columns: list[str], target: str, snapshot: str | None = None) -> int:
+    """Write the newest version of every key, up to the store's last batch, to ``target``.
+
+    ``target`` is a new location and nothing is removed from ``store``, so a
+    stream can keep writing while this runs.  Readers then pass ``target`` as
+    the snapshot to :func:`read_latest` and read only the batches after it.
+    Returns the last batch id the snapshot covers.
+    """
+    upto = int(spark.read.parquet(store).agg(F.max("batch_id")).first()[0])
+    latest = _newest(_versions(spark, store, columns, snapshot, upto), keys, columns)
+    latest.write.mode("errorifexists").parquet(os.path.join(target, f"batch_id={upto}"))
+    return upto
 
 
 def file_sink_writer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataStreamWriter:
