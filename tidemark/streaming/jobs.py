@@ -61,15 +61,22 @@ def latest_stream(rows: DataFrame, keys: list[str], values: list[str]) -> DataFr
 # ---------------------------------------------------------------- sinks and runs
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Default partitions for streaming state: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def run_append_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append a stateless stream to Parquet files, exactly once."""
-    return run_until_caught_up(S.file_sink_writer(df, out, partition_by), checkpoint)
+    """Append a stream to Parquet files, exactly once."""
+    writer = S.file_sink_writer(df, out, partition_by)
+    return run_until_caught_up(writer, checkpoint, state_partitions=state_partitions(df.sparkSession))
 
 
 def run_update_to_store(df: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
     """Run an update-mode aggregation into a versioned store (one folder per batch)."""
     use_rocksdb_state(df.sparkSession)
-    return run_until_caught_up(S.versioned_store_writer(df, store, "update"), checkpoint)
+    writer = S.versioned_store_writer(df, store, "update")
+    return run_until_caught_up(writer, checkpoint, state_partitions=state_partitions(df.sparkSession))
 
 
 def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:

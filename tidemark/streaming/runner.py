@@ -29,12 +29,39 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Run a stream over everything available, then stop; raise if it failed."""
+def _start(spark: SparkSession | None, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a query with its own number of shuffle (and state) partitions.
+
+    A stream copies the session's settings when it starts and its checkpoint
+    keeps the partition count from then on, so the caller's session is restored
+    right after the start.
+    """
+    if not state_partitions or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_until_caught_up(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Run a stream over everything available, then stop; raise if it failed.
+
+    ``state_partitions`` sets the partitions of the query's shuffles and
+    streaming state when it first starts (a restart keeps the checkpoint's).
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query = w.start()
+    query = _start(SparkSession.getActiveSession(), w, state_partitions)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -42,12 +69,18 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
     return query
 
 
-def start_continuous(writer: DataStreamWriter, checkpoint: str, trigger: str, name: str | None = None) -> StreamingQuery:
+def start_continuous(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: str,
+    name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a long-running stream with a processing-time trigger."""
     w = writer.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
     if name:
         w = w.queryName(name)
-    return w.start()
+    return _start(SparkSession.getActiveSession(), w, state_partitions)
 
 
 def progress_rows(query: StreamingQuery) -> list[tuple[int, int]]:
