@@ -27,6 +27,9 @@ from tidemark.streaming.runner import run_until_caught_up, use_rocksdb_state
 
 CANDLE_VALUES = ["open", "high", "low", "close", "volume"]
 
+# Writers (and so files) per archive folder (topic, record date) in one micro-batch.
+ARCHIVE_WRITERS = 8
+
 
 # ---------------------------------------------------------------- transformations
 
@@ -111,7 +114,11 @@ def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
             if cond is not None:
                 existing = spark.read.parquet(archive).filter(cond).select("topic", "partition", "offset")
                 fresh = batch.join(existing, ["topic", "partition", "offset"], "left_anti")
-        fresh.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
+        # Each (topic, record_date) folder gets at most ARCHIVE_WRITERS files per
+        # batch, and a hot topic-day is still written by that many tasks.
+        salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(ARCHIVE_WRITERS))
+        grouped = fresh.repartition("topic", "record_date", salt)
+        grouped.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
     finally:
         batch.unpersist()
 
