@@ -150,3 +150,16 @@ def test_non_json_spellings_are_unparseable(spark):
     recs = records(spark, rows)
     assert D.agg_trades(recs).count() == 0
     assert D.valid_trades(recs).count() == 0
+
+
+def test_whale_volume_windows_nest(spark, sf01):
+    from tidemark.plans.tables import records
+
+    trades = D.valid_trades(records(spark, sf01, "trade_records"))
+    five = W.whale_volume(trades, "5m").groupBy("symbol").agg(F.sum("whale_trades").alias("n"), F.sum("whale_notional").alias("v"))
+    one = W.whale_volume(trades, "1m").groupBy("symbol").agg(F.sum("whale_trades").alias("n"), F.sum("whale_notional").alias("v"))
+    a = {r.symbol: (r.n, r.v) for r in five.collect()}
+    b = {r.symbol: (r.n, r.v) for r in one.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) <= 1e-9 * max(1.0, abs(b[k][1]))

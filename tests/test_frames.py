@@ -127,3 +127,8 @@ def test_good_and_bad_partition_the_frames(spark):
     good, bad = I.partition_frames(frames(spark, FRAMES))
     assert good.count() + bad.count() == len(FRAMES)
     assert sorted(r.offset for r in bad.collect()) == [8, 9, 10, 11]
+
+
+def test_routing_with_a_topic_prefix(spark):
+    topics = by_offset(I.route_topics(frames(spark, FRAMES), prefix="exchange-"), "topic")
+    assert topics[0] == "exchange-depth" and topics[2] == "exchange-trade" and topics[5] == "exchange-other"
