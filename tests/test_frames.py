@@ -61,7 +61,7 @@ def test_unwrap_defaults(spark):
 def test_empty_frame_wraps_as_unknown(spark):
     env = {r.offset: r for r in I.wrap_envelopes(frames(spark, FRAMES)).collect()}
     assert env[7].symbol == "UNKNOWN" and env[7].stream == "unknown" and env[7].data == "{}"
-    assert env[0].symbol == "AAA" and env[0].ts == T0 * 0 + 0
+    assert env[0].symbol == "AAA" and env[0].ts == 0  # landed at epoch millisecond 0
 
 
 def test_subscriptions_are_case_sensitive(spark):
