@@ -135,3 +135,21 @@ def multi_interval_candles(trades: DataFrame, intervals: list[str] | None = None
     intervals = intervals or KLINE_INTERVALS
     one_minute = candles(trades, "1m")
     return rollup_candles(one_minute, intervals).select("interval", *CANDLE_COLUMNS)
+
+
+def multi_interval_candle_updates(trades: DataFrame, intervals: list[str] | None = None) -> DataFrame:
+    """Candles at every interval straight from trades, in one aggregation that streams can run.
+
+    Each trade is assigned to its window of every interval and all windows are
+    aggregated together.  Unlike :func:`multi_interval_candles` this needs no
+    second aggregation, so it runs as a single stateful operator in update
+    mode; the per-trade fan-out costs little next to decoding the trade.
+    """
+    intervals = intervals or KLINE_INTERVALS
+    keyed = trades.withColumn("order_key", order_key("event_time"))
+    assign = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("interval"), window_start(F.col("event_ts"), i).alias("start")) for i in intervals])
+    )
+    exploded = keyed.select("symbol", "price", "quantity_dec", "order_key", assign.alias("w"))
+    grouped = exploded.groupBy(F.col("w.interval").alias("interval"), F.col("w.start").alias("window_start"), "symbol")
+    return grouped.agg(*candle_aggregates()).select("interval", *CANDLE_COLUMNS)

@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "whale_detection_job": Job(streams.whale_detection_job, PK, "whale_alerts"),
     "candle_store_job": Job(streams.candle_store_job, MIN_SYM, "candles_1m"),
     "candles_append_watermark": Job(streams.candles_append_watermark, MIN_SYM),
+    "multi_interval_candle_stream": Job(streams.multi_interval_candle_stream, ("interval",) + MIN_SYM, "multi_interval_candles"),
     "running_message_count_stream": Job(streams.running_message_count_stream, ("feed",), "running_message_count"),
     "latest_kline_board": Job(streams.latest_kline_board, ("symbol", "interval", "window_start"), "latest_kline_board"),
     "latest_book_quotes": Job(streams.latest_book_quotes, ("symbol",), "latest_book_quotes"),

@@ -85,6 +85,13 @@ def candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _update_job(spark, "candle_store_job", stream, ["window_start", "symbol"], CANDLE_COLUMNS)
 
 
+def multi_interval_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming candles at all fifteen intervals, one minute to one month; the store's current rows."""
+    stream = JOBS.multi_interval_candle_stream(_stream(spark, data_dir, "trade_records"))
+    keys = ["interval", "window_start", "symbol"]
+    return _update_job(spark, "multi_interval_candle_stream", stream, keys, ["interval"] + CANDLE_COLUMNS)
+
+
 def candles_append_watermark(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
     """Final one-minute candles emitted once per window after the watermark passes."""
     stream = JOBS.candle_stream(_stream(spark, data_dir, "trade_records"), watermark=watermark)

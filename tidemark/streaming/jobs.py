@@ -20,7 +20,7 @@ from tidemark.functions.time import utc_date
 from tidemark.operators import decode as D
 from tidemark.operators import ingest as I
 from tidemark.operators import market as M
-from tidemark.operators.candles import CANDLE_COLUMNS, candles
+from tidemark.operators.candles import CANDLE_COLUMNS, candles, multi_interval_candle_updates
 from tidemark.operators.whales import whale_trades
 from tidemark.sources import sinks as S
 from tidemark.streaming.runner import run_until_caught_up, use_rocksdb_state
@@ -43,6 +43,12 @@ def candle_stream(records: DataFrame, interval: str = "1m", watermark: str | Non
     return out.select(*[F.col(c).cast("double").alias(c) if c in CANDLE_VALUES else F.col(c) for c in CANDLE_COLUMNS])
 
 
+def multi_interval_candle_stream(records: DataFrame) -> DataFrame:
+    """Candles at all fifteen exchange intervals, revised as trades arrive (update mode)."""
+    out = multi_interval_candle_updates(D.valid_trades(records))
+    return out.select(*[F.col(c).cast("double").alias(c) if c in CANDLE_VALUES else F.col(c) for c in out.columns])
+
+
 def whale_alert_stream(records: DataFrame, min_notional: float = 10_000.0) -> DataFrame:
     """One alert per trade whose notional reaches ``min_notional``."""
     whales = whale_trades(D.valid_trades(records), min_notional)
