@@ -115,6 +115,54 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     return e.filter(_feed_is(*feeds))
 
 
+# Members the other feeds carry (tickers, best quotes, marks, funding, liquidations,
+# open interest, long/short ratio), read as their written text; ``o`` stays a
+# variant because it is an object in liquidations and a number in tickers.
+OTHER_SCHEMA = (
+    "stream variant, symbol variant, data struct<E string, b string, B string, a string, A string, c string, "
+    "P string, v string, p string, r string, T string, oi string, lsr string, o variant>, _corrupt string"
+)
+# The same ``data`` members renamed by position, since ``b``/``B``, ``a``/``A`` and
+# ``p``/``P`` differ only in case.
+OTHER_DATA = (
+    "struct<event_time string, bid string, bid_qty string, ask string, ask_qty string, close string, "
+    "change_pct string, volume string, price string, rate string, next_time string, open_interest string, "
+    "ratio string, order variant>"
+)
+
+
+def other_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Other-topic records of the given feed types with their members as text.
+
+    Like :func:`trade_messages`, a targeted parse: only these members are read.
+    Output: ``partition, offset, timestamp, stream, symbol, feed, e_ms`` and the
+    text members ``bid, bid_qty, ask, ask_qty, close, change_pct, volume,
+    price, rate, next_time, open_interest, ratio`` plus ``order`` (variant).
+    """
+    text = F.col("value").cast("string")
+    options = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    doc = F.from_json(text, OTHER_SCHEMA, options)
+    parsed = records.select("partition", "offset", "timestamp", text.alias("text"), F.explode(F.array(doc)).alias("j"))
+    readable = F.when(F.col("j._corrupt").isNull(), F.lit(True)).otherwise(J.parse_json(F.col("text")).isNotNull())
+    data = F.col("j.data").cast(OTHER_DATA)
+    stream = J.text_of(F.col("j.stream"))
+    members = ["bid", "bid_qty", "ask", "ask_qty", "close", "change_pct", "volume", "price", "rate", "next_time", "open_interest", "ratio", "order"]
+    fields = F.struct(
+        stream.alias("stream"),
+        J.text_of(F.col("j.symbol")).alias("symbol"),
+        feed_type(stream).alias("feed"),
+        data["event_time"].try_cast("bigint").alias("e_ms"),
+        *[data[m].alias(m) for m in members],
+    )
+    e = parsed.filter(readable).select("partition", "offset", "timestamp", F.inline(F.array(fields)))
+    return e.filter(_feed_is(*feeds))
+
+
+def num(column: str) -> Column:
+    """A finite number from a text member of :func:`other_messages`, else null."""
+    return J.number_of_text(F.col(column))
+
+
 def agg_trades(records: DataFrame) -> DataFrame:
     """Aggregate-trade messages as typed trades, one row per record."""
     return trade_messages(records, ("aggTrade",)).select(
@@ -281,29 +329,29 @@ def closed_klines(records: DataFrame, interval: str = "1m") -> DataFrame:
 
 def tickers(records: DataFrame) -> DataFrame:
     """24-hour ticker and mini-ticker figures: close, change percent, volume."""
-    return envelopes(records).filter(_feed_is("ticker", "miniTicker")).select(
+    return other_messages(records, ("ticker", "miniTicker")).select(
         "partition",
         "offset",
         "symbol",
         "feed",
-        J.number(ENV, "$.data.c").alias("close"),
-        J.number(ENV, "$.data.P").alias("change_pct"),
-        J.number(ENV, "$.data.v").alias("volume_24h"),
-        _event_ts().alias("event_ts"),
+        num("close").alias("close"),
+        num("change_pct").alias("change_pct"),
+        num("volume").alias("volume_24h"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
 def book_tickers(records: DataFrame) -> DataFrame:
     """Best bid and ask with sizes; ``b``/``B`` and ``a``/``A`` are distinct members."""
-    return envelopes(records).filter(_feed_is("bookTicker")).select(
+    return other_messages(records, ("bookTicker",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.b").alias("bid_price"),
-        J.number(ENV, "$.data.B").alias("bid_qty"),
-        J.number(ENV, "$.data.a").alias("ask_price"),
-        J.number(ENV, "$.data.A").alias("ask_qty"),
-        _event_ts().alias("event_ts"),
+        num("bid").alias("bid_price"),
+        num("bid_qty").alias("bid_qty"),
+        num("ask").alias("ask_price"),
+        num("ask_qty").alias("ask_qty"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
@@ -366,59 +414,59 @@ def depth_levels(records: DataFrame) -> DataFrame:
 
 def mark_prices(records: DataFrame) -> DataFrame:
     """Mark price, current funding rate and next funding time."""
-    return envelopes(records).filter(_feed_is("markPrice@1s")).select(
+    return other_messages(records, ("markPrice@1s",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.p").alias("mark_price"),
-        J.number(ENV, "$.data.r").alias("funding_rate"),
-        _event_ts("$.data.T").alias("next_funding_ts"),
-        _event_ts().alias("event_ts"),
+        num("price").alias("mark_price"),
+        num("rate").alias("funding_rate"),
+        ms_to_ts(F.col("next_time").try_cast("bigint")).alias("next_funding_ts"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
 def funding_rates(records: DataFrame) -> DataFrame:
     """Funding rate and next funding time."""
-    return envelopes(records).filter(_feed_is("fundingRate")).select(
+    return other_messages(records, ("fundingRate",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.r").alias("funding_rate"),
-        _event_ts("$.data.T").alias("next_funding_ts"),
-        _event_ts().alias("event_ts"),
+        num("rate").alias("funding_rate"),
+        ms_to_ts(F.col("next_time").try_cast("bigint")).alias("next_funding_ts"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
 def liquidations(records: DataFrame) -> DataFrame:
     """Forced liquidation orders: side as given, quantity and price."""
-    return envelopes(records).filter(_feed_is("forceOrder")).select(
+    return other_messages(records, ("forceOrder",)).select(
         "partition",
         "offset",
         "symbol",
-        J.raw_text(ENV, "$.data.o.S").alias("side"),
-        J.number(ENV, "$.data.o.q").alias("quantity"),
-        J.number(ENV, "$.data.o.p").alias("price"),
-        _event_ts().alias("event_ts"),
+        J.raw_text("order", "$.S").alias("side"),
+        J.number("order", "$.q").alias("quantity"),
+        J.number("order", "$.p").alias("price"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
 def open_interest(records: DataFrame) -> DataFrame:
     """Open interest readings."""
-    return envelopes(records).filter(_feed_is("openInterest")).select(
+    return other_messages(records, ("openInterest",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.oi").alias("open_interest"),
-        _event_ts().alias("event_ts"),
+        num("open_interest").alias("open_interest"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )
 
 
 def long_short_ratios(records: DataFrame) -> DataFrame:
     """Taker long/short ratio readings."""
-    return envelopes(records).filter(_feed_is("takerLongShortRatio")).select(
+    return other_messages(records, ("takerLongShortRatio",)).select(
         "partition",
         "offset",
         "symbol",
-        J.number(ENV, "$.data.lsr").alias("ratio"),
-        _event_ts().alias("event_ts"),
+        num("ratio").alias("ratio"),
+        ms_to_ts(F.col("e_ms")).alias("event_ts"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.order import event_order_key
 from tidemark.functions.time import floor_ts, ms_to_ts, utc_date
-from tidemark.operators.decode import ENV, envelopes
+from tidemark.operators.decode import ENV, envelopes, num, other_messages
 
 MINUTE_US = 60_000_000
 
@@ -26,18 +26,19 @@ def latest_order(e_ms: str = "e_ms") -> Column:
 
 
 def _events(records: DataFrame, feeds: tuple[str, ...], **fields: Column) -> DataFrame:
-    """Envelopes of the given feeds with a text symbol and an integer ``E`` (``e_ms``, ``e_ts``).
+    """Other-topic messages of the given feeds with a text symbol and an integer ``E``.
 
-    ``fields`` are extracted together with ``E``, once per record.
+    Adds ``e_ts`` and the given ``fields`` (expressions over the text members of
+    :func:`tidemark.operators.decode.other_messages`).
     """
-    e = envelopes(records, e_ms=J.integer(ENV, "$.data.E"), **fields)
-    e = e.filter(F.col("feed").isin(*feeds) & F.col("symbol").isNotNull() & F.col("e_ms").isNotNull())
-    return e.withColumn("e_ts", ms_to_ts(F.col("e_ms")))
+    e = other_messages(records, feeds).filter(F.col("symbol").isNotNull() & F.col("e_ms").isNotNull())
+    return e.select("*", ms_to_ts(F.col("e_ms")).alias("e_ts"), *[c.alias(n) for n, c in fields.items()])
 
 
 def quote_spread_minutes(records: DataFrame) -> DataFrame:
     """Per symbol and minute of E: quote count, spread statistics and closing quote."""
-    e = _events(records, ("bookTicker",), bid=J.number(ENV, "$.data.b"), ask=J.number(ENV, "$.data.a"))
+    e = _events(records, ("bookTicker",), bid_price=num("bid"), ask_price=num("ask"))
+    e = e.drop("bid", "ask").withColumnRenamed("bid_price", "bid").withColumnRenamed("ask_price", "ask")
     q = e.filter(F.col("bid").isNotNull() & F.col("ask").isNotNull())
     q = q.withColumn("spread", F.col("ask") - F.col("bid")).withColumn("o", latest_order())
     return q.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(
@@ -55,9 +56,9 @@ def liquidation_volume(records: DataFrame) -> DataFrame:
     e = _events(
         records,
         ("forceOrder",),
-        side=J.text(ENV, "$.data.o.S"),
-        q=J.number(ENV, "$.data.o.q"),
-        p=J.number(ENV, "$.data.o.p"),
+        side=J.text("order", "$.S"),
+        q=J.number("order", "$.q"),
+        p=J.number("order", "$.p"),
     )
     o = e.filter(F.col("side").isin("BUY", "SELL") & F.col("q").isNotNull() & F.col("p").isNotNull())
     return o.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol", "side").agg(
@@ -69,8 +70,8 @@ def liquidation_volume(records: DataFrame) -> DataFrame:
 
 def funding_snapshots(records: DataFrame) -> DataFrame:
     """Per symbol and announced funding time: how the funding rate moved before it."""
-    e = _events(records, ("markPrice@1s", "fundingRate"), rate=J.number(ENV, "$.data.r"), t_ms=J.integer(ENV, "$.data.T"))
-    r = e.filter(F.col("rate").isNotNull() & F.col("t_ms").isNotNull())
+    e = _events(records, ("markPrice@1s", "fundingRate"), rate_value=num("rate"), t_ms=F.col("next_time").try_cast("bigint"))
+    r = e.drop("rate").withColumnRenamed("rate_value", "rate").filter(F.col("rate").isNotNull() & F.col("t_ms").isNotNull())
     r = r.withColumn("o", latest_order())
     return r.groupBy("symbol", ms_to_ts(F.col("t_ms")).alias("funding_ts")).agg(
         F.count(F.lit(1)).alias("updates"),
@@ -83,7 +84,7 @@ def funding_snapshots(records: DataFrame) -> DataFrame:
 
 def open_interest_series(records: DataFrame) -> DataFrame:
     """Per symbol and minute of E: the latest open interest and the number of readings."""
-    e = _events(records, ("openInterest",), oi=J.number(ENV, "$.data.oi"))
+    e = _events(records, ("openInterest",), oi=num("open_interest"))
     r = e.filter(F.col("oi").isNotNull()).withColumn("o", latest_order())
     return r.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(
         F.max_by("oi", "o").alias("open_interest"),
@@ -159,7 +160,7 @@ def minute_closes(trades: DataFrame) -> DataFrame:
 
 def minute_marks(records: DataFrame) -> DataFrame:
     """Latest mark price per symbol and minute of E."""
-    e = _events(records, ("markPrice@1s",), p=J.number(ENV, "$.data.p"))
+    e = _events(records, ("markPrice@1s",), p=num("price"))
     m = e.filter(F.col("p").isNotNull()).withColumn("o", latest_order())
     return m.groupBy(floor_ts(F.col("e_ts"), MINUTE_US).alias("window_start"), "symbol").agg(F.max_by("p", "o").alias("mark_price"))
 
@@ -191,10 +192,10 @@ def book_quote_rows(records: DataFrame) -> DataFrame:
     e = _events(records, ("bookTicker",))
     return e.select(
         "symbol",
-        J.number(ENV, "$.data.b").alias("bid_price"),
-        J.number(ENV, "$.data.B").alias("bid_qty"),
-        J.number(ENV, "$.data.a").alias("ask_price"),
-        J.number(ENV, "$.data.A").alias("ask_qty"),
+        num("bid").alias("bid_price"),
+        num("bid_qty").alias("bid_qty"),
+        num("ask").alias("ask_price"),
+        num("ask_qty").alias("ask_qty"),
         F.col("e_ts").alias("quote_ts"),
         latest_order().alias("o"),
     )
@@ -206,9 +207,9 @@ def ticker_rows(records: DataFrame) -> DataFrame:
     return e.select(
         "symbol",
         "feed",
-        J.number(ENV, "$.data.c").alias("close"),
-        J.number(ENV, "$.data.P").alias("change_pct"),
-        J.number(ENV, "$.data.v").alias("volume_24h"),
+        num("close").alias("close"),
+        num("change_pct").alias("change_pct"),
+        num("volume").alias("volume_24h"),
         F.col("e_ts").alias("ticker_ts"),
         latest_order().alias("o"),
     )
