@@ -60,3 +60,11 @@ def test_kafka_options():
     assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "24"
     assert opts["failOnDataLoss"] == "false"
     assert kafka_source_options("b:9092", "depth", "earliest")["startingOffsets"] == "earliest"
+
+
+def test_other_feeds_are_parsed_once(spark, sf01):
+    from tidemark.operators.market import quote_spread_minutes
+
+    other = read_records(spark, f"{sf01}/other_records.parquet")
+    plan = plan_text(quote_spread_minutes(other))
+    assert plan.count("from_json") == 1 and plan.count("parseJson") == 1
