@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, mixing, top_k_search
+from tidemark.llm import line_dedup, mixing, near_dedup, top_k_search, toxicity
 from tidemark.llm.tables import read_table
 
 
@@ -23,3 +23,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by integer inner product, of every hundredth vector."""
     return top_k_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, by a model that never saw the held-out third."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(~toxicity.in_fold(F.col("doc_id"), 1)))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model, score="score")
+    return scored.select("doc_id", toxicity.in_fold(F.col("doc_id"), 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near-duplicates, named by the smallest id in it, and the class's size."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))

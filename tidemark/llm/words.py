@@ -7,6 +7,8 @@ hash of any byte range comes from two prefix sums, without a Python loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -69,37 +71,46 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[0::2], edge[1::2]
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and the number of words of each text."""
+def per_word(texts: list[bytes], value: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit value for every word of every text in order, and the number of words of each text.
+
+    ``value`` gets lower-cased bytes and where words start and end in them; it
+    is called for some hundred kilobytes at a time.
+    """
     data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
-    firsts, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    firsts, values, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     while at < len(data):
         end = _cut(data, at)
-        block = data[at:end]
-        power, inverse = _power_table(max(1, len(block)))
-        start, stop = word_spans(block)
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum((block + np.uint64(1)) * power[: len(block)], out=sums[1:])
-        hashes.append(mix((sums[stop] - sums[start]) * inverse[start]))
+        start, stop = word_spans(data[at:end])
+        values.append(value(data[at:end], start, stop))
         firsts.append(start + at)
         at = end
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(firsts), offsets))
+    return np.concatenate(values), np.diff(np.searchsorted(np.concatenate(firsts), offsets))
+
+
+def _hash(block: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    power, inverse = _power_table(max(1, len(block)))
+    sums = np.zeros(len(block) + 1, np.uint64)
+    np.cumsum((block + np.uint64(1)) * power[: len(block)], out=sums[1:])
+    return mix((sums[stop] - sums[start]) * inverse[start])
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and the number of words of each text."""
+    return per_word(texts, _hash)
 
 
-def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``width`` words within a text, and their number for each text.
+def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words within a text, where each starts, and their number for each text.
 
     A text with fewer words, but at least one, has one shingle of all its words.
     """
-    if not len(words):
-        return words, np.zeros(len(counts), np.int64)
     padded = np.concatenate([words, np.zeros(width - 1, np.uint64)])
-    start = np.repeat(np.cumsum(counts) - counts, counts)
-    left = np.repeat(counts, counts) - (np.arange(len(words)) - start)
+    total = np.repeat(counts, counts)
+    left = total - (np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts))
     joined = np.zeros(len(words), np.uint64)
     for i in range(width):
-        part = padded[i : i + len(words)]
-        joined = joined * np.uint64(_BASE) + np.where(left > i, part, np.uint64(0))
-    keep = (left >= width) | (left == np.repeat(counts, counts))
-    return mix(joined[keep]), np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
+        joined = joined * np.uint64(_BASE) + np.where(left > i, padded[i : i + len(words)], np.uint64(0))
+    starts = np.flatnonzero((left >= width) | (left == total))
+    return mix(joined[starts]), starts, np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
