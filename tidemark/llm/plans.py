@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, mixing, near_dedup, top_k_search, toxicity
+from tidemark.llm import hidden_markov, line_dedup, mixing, near_dedup, pieces, top_k_search, toxicity
 from tidemark.llm.tables import read_table
 
 
@@ -36,3 +39,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of near-duplicates, named by the smallest id in it, and the class's size."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: log10 probabilities by a hidden Markov model and by word counts, a seventh held out."""
+    held_out = toxicity.in_fold(F.col("doc_id"), 2, 7)
+    scored = hidden_markov.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SentencePiece ids of its text, and whether they decode to it again.
+
+    The model file comes from the folder in the environment variable
+    ``TOKENIZER_DIR``.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return pieces.with_pieces(docs, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")

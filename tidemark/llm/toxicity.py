@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import free_name
-from tidemark.llm.words import per_word, utf8
+from tidemark.llm.words import per_word, slices, utf8
 
 DISCOUNT = 0.75
 
@@ -107,7 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(F.broadcast(chosen), F.col("id") == F.col(key)).select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, 1):
             words, text = stems(utf8(b.column(1)))
             n = pd.DataFrame({"stem": words, "label": b.column(0).to_numpy()[text]}).value_counts().reset_index(name="n")
             yield pa.RecordBatch.from_arrays([pa.array(n[c].to_numpy(np.int64)) for c in ("stem", "label", "n")], ["stem", "label", "n"])
@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     model = ToxicityModel(known, log_ratios(known, toxic.astype(float), ordinary.astype(float)), np.zeros(3))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, 1):
             x = model.features(utf8(b.column(1)))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(x[:, 0]), pa.array(x[:, 1])], ["label", "by_length", "by_root"])
 
@@ -141,7 +141,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
     kept = [c for c in docs.columns if c != score]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, text_column):
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.array(model.scores(utf8(b.column(text_column))))], [*kept, score])
 
     return docs.select(*kept).mapInArrow(add, docs.select(*kept).schema.add(score, "double"))

@@ -7,10 +7,11 @@ hash of any byte range comes from two prefix sums, without a Python loop.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 18
 
@@ -49,6 +50,16 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [b"" if t is None else t for t in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text_column: int | str, limit: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that none holds more than ``limit`` bytes of text, or one row."""
+    for b in batches:
+        size = pc.fill_null(pc.binary_length(b.column(text_column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size) // limit
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(size)]
+        for start, stop in zip(edges, edges[1:]):
+            yield b.slice(start, stop - start)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """True for the bytes of ASCII white space."""
     return (data == 32) | (data - np.uint8(9) < 5)
