@@ -305,5 +305,5 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids: s
                 back = [decode(coder.pieces, found[i:j]) == t for i, j, t in zip(offsets, offsets[1:], texts)]
                 yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32())), pa.array(back)], [*kept, ids, same])
 
-    read = docs.select(*kept)
-    return read.mapInArrow(add, read.schema.add(ids, ArrayType(IntegerType())).add(same, "boolean"))
+    schema = docs.select(*kept).schema
+    return docs.select(*kept).mapInArrow(add, schema.add(ids, ArrayType(IntegerType())).add(same, "boolean"))
