@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import hidden_markov, line_dedup, mixing, near_dedup, pieces, top_k_search, toxicity
+from tidemark.llm import fingerprints, hidden_markov, licenses, line_dedup, mixing, near_dedup, passages, pieces, top_k_search, toxicity
 from tidemark.llm.tables import read_table
 
 
@@ -57,3 +57,18 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     return pieces.with_pieces(docs, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, that of an edited version, and how near the edited and the next text are."""
+    return fingerprints.edit_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least fifty words that an earlier document has too, exactly or nearly."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in the documents, with how much of the template was found and where."""
+    return licenses.license_notices(read_table(spark, data_dir, "documents"))
