@@ -5,9 +5,9 @@ forces a sort-based aggregate.  Packing the components into one
 ``DECIMAL(38,0)`` keeps the aggregate hash-based with map-side combining, which
 matters when one symbol carries a third of all trades.
 
-Bounds that keep the packing exact: epoch milliseconds below 10**14 in
-magnitude, partitions below 10**5, offsets below 10**19 (any non-negative long)
-for the event-time key; for the arrival key timestamps in microseconds below
+Bounds that keep the packing exact: epoch milliseconds below 10**15 in
+magnitude (any time up to the year 9999), partitions below 10**5, offsets below
+10**18 for the event-time key; for the arrival key timestamps in microseconds below
 10**18 and offsets below 10**15.
 """
 
@@ -31,7 +31,7 @@ def _scale(power: int) -> Column:
 
 def event_order_key(event_ms: Column, partition: Column, offset: Column) -> Column:
     """Orders by event time in ms, then broker partition, then offset."""
-    return (_d(event_ms) * _scale(24) + _d(partition) * _scale(19) + _d(offset)).cast(KEY_TYPE)
+    return (_d(event_ms) * _scale(23) + _d(partition) * _scale(18) + _d(offset)).cast(KEY_TYPE)
 
 
 def arrival_order_key(record_ts: Column, partition: Column, offset: Column) -> Column:
