@@ -185,3 +185,26 @@ def test_compacted_store_reads_the_same(spark, sf01, work):
     compacted = S.read_latest(spark, store, keys, C.CANDLE_COLUMNS, snapshot=snapshot)
     assert upto >= 1 and spark.read.parquet(store).agg(F.max("batch_id")).first()[0] > upto
     assert compacted.exceptAll(full).count() == 0 and full.exceptAll(compacted).count() == 0
+
+
+def test_archive_restarts_over_a_folder_without_data_files(spark, tmp_path):
+    """A crash in the first write leaves only a temporary folder behind."""
+    import datetime as dt
+
+    from tidemark.streaming.jobs import archive_batch
+
+    archive = tmp_path / "archive"
+    (archive / "_temporary").mkdir(parents=True)
+    rows = [("trade", dt.date(2025, 3, 1), 0, i, b"x") for i in range(5)]
+    batch = spark.createDataFrame(rows, "topic string, record_date date, partition int, offset long, value binary")
+    archive_batch(batch, 0, str(archive))
+    archive_batch(batch, 1, str(archive))
+    assert spark.read.parquet(str(archive)).count() == 5
+
+
+def test_row_by_row_streams_read_without_a_shuffle(spark, sf01):
+    from tidemark.operators.decode import depth_prices
+    from tidemark.plans.streams import _stream
+
+    query = depth_prices(_stream(spark, sf01, "depth_records"))
+    assert "Repartition" not in query._jdf.queryExecution().analyzed().toString()

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A member of the wrong JSON type nulls that member only, not the whole message.
     "spark.sql.json.enablePartialResults": "true",
+    # A member that a message names twice is valid JSON; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

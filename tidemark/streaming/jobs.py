@@ -27,9 +27,6 @@ from tidemark.streaming.runner import run_until_caught_up, use_rocksdb_state
 
 CANDLE_VALUES = ["open", "high", "low", "close", "volume"]
 
-# Writers (and so files) per archive folder (topic, record date) in one micro-batch.
-ARCHIVE_WRITERS = 8
-
 
 # ---------------------------------------------------------------- transformations
 
@@ -118,12 +115,10 @@ def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
                 )
                 cond = c if cond is None else (cond | c)
             if cond is not None:
-                existing = spark.read.parquet(archive).filter(cond).select("topic", "partition", "offset")
+                existing = spark.read.schema(batch.schema).parquet(archive).filter(cond).select("topic", "partition", "offset")
                 fresh = batch.join(existing, ["topic", "partition", "offset"], "left_anti")
-        # Each (topic, record_date) folder gets at most ARCHIVE_WRITERS files per
-        # batch, and a hot topic-day is still written by that many tasks.
-        salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(ARCHIVE_WRITERS))
-        grouped = fresh.repartition("topic", "record_date", salt)
+        # Few files for a small topic-day; a large one is split over as many writers as its size asks for.
+        grouped = fresh.hint("rebalance", "topic", "record_date")
         grouped.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
     finally:
         batch.unpersist()
