@@ -4,7 +4,8 @@ An inverted index holds the hashes of all short word runs of the templates.  Of
 a text only the smallest hash of every few runs is looked up, which still
 meets every stretch it shares with a template that is a little longer.  The
 text around a hit is aligned with the template, word by word, near the hit's
-diagonal.
+diagonal.  Most words may differ a little, but those that tell licenses apart,
+such as a version or "Lesser", must be the template's own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,50 @@ WINDOW = 3
 BAND = 8
 LETTERS_ONLY = bytes(c if chr(c).isalnum() or c >= 128 or c in b"\t\n\x0b\x0c\r" else 32 for c in range(256))
 
+#: Words that tell licenses apart; those in one string mean the same.
+TELLING = [
+    "apache", "mit", "mozilla", "general", "lesser", "library", "affero", "later", "creative cc", "noncommercial nc commercial", "sharealike sa alike",
+    "noderivatives noderivs nd derivatives", "1 v1", "2 v2", "3 v3", "4 v4", "5",
+]
+NUMBERS = 5  # the last of them
+
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_TWO = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission."
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, name, versions in (("GPL", "", "1 2 3"), ("LGPL", "Lesser ", "2.1 3"), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3")):
+        for version in versions.split():
+            spdx, title = f"{short}-{version if '.' in version else version + '.0'}", f"GNU {name}General Public License"
+            start = f"you can redistribute it and/or modify it under the terms of the {title}"
+            for what in ("program", "library"):
+                yield f"{spdx}-or-later", (
+                    f"This {what} is free software: {start} as published by the Free Software Foundation, either version {version} of the License, "
+                    "or (at your option) any later version."
+                )
+                yield f"{spdx}-only", f"This {what} is free software: {start} version {version} as published by the Free Software Foundation."
+            for begin in ("This work is licensed", "Licensed"):
+                yield f"{spdx}-only", f"{begin} under the {title}, version {version}."
+                yield f"{spdx}-or-later", f"{begin} under the {title}, version {version} or later."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    kinds = {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+    for version, area in {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}.items():
+        for kind, name in kinds.items():
+            yield f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}."
+            yield f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons Attribution{name} {version} {area} License."
+
+
 #: Notices by which common licenses are declared, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,17 +86,25 @@ TEMPLATES = [
         "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
         "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "MIT-0",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.",
+    ),
+    ("LicenseRef-BSD", _BSD),  # the line that all BSD licenses begin with
+    ("BSD-2-Clause", f"{_BSD} {_BSD_TWO}"),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_TWO} {_BSD_NAMES}"),
+    (
+        "BSD-4-Clause",
+        f"{_BSD} {_BSD_TWO} All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        f"This product includes software developed by the organization. {_BSD_NAMES}",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("0BSD", _ISC),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 ]
 
 
@@ -100,6 +153,17 @@ class Templates:
             for at, h in enumerate(runs.tolist()):
                 self.index[h].append((i, at))
         self.known = np.array(sorted(self.index), np.uint64)
+        alike, sizes = hash_words([group.encode() for group in TELLING])
+        self.telling = dict(zip(alike.tolist(), np.repeat(np.arange(len(TELLING)), sizes).tolist()))
+        self.marks = [self._marks(t.tolist()) for t in self.words]
+
+    def _marks(self, words: list[int]) -> set[int]:
+        return {self.telling[w] for w in words if w in self.telling}
+
+    def _is_own(self, i: int, words: list[int]) -> bool:
+        """Whether ``words`` have exactly the telling words of template ``i``; numbers count if it has some."""
+        numbers = set(range(len(TELLING) - NUMBERS, len(TELLING)))
+        return self._marks(words) - (set() if self.marks[i] & numbers else numbers) == self.marks[i]
 
     def scan(self, texts: list[bytes], least: float) -> Iterator[tuple[int, str, float, int, int]]:
         """For every notice found: text, license, share of its words found, and the first and last word's position."""
@@ -119,8 +183,11 @@ class Templates:
             for i, shift in sorted(hits):
                 template = self.words[i]
                 low = max(0, shift - BAND)
-                n_found, first, last = align(template.tolist(), own[low : shift + len(template) + BAND + 1].tolist(), shift - low, BAND)
-                if n_found >= least * len(template):
+                near = own[low : shift + len(template) + BAND + 1].tolist()
+                if not self.marks[i] <= self._marks(near):
+                    continue
+                n_found, first, last = align(template.tolist(), near, shift - low, BAND)
+                if n_found >= least * len(template) and self._is_own(i, near[first : last + 1]):
                     found.append((n_found, n_found / len(template), i, first + low, last + low))
             taken: list[tuple[int, int]] = []
             for _, share, i, first, last in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
@@ -133,7 +200,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """License notices in all texts: doc_id, license, coverage, start, stop and notice.
 
     ``coverage`` is the share of a template's words that the text has in order,
-    at least ``least``; ``start`` and ``stop`` bound the notice in characters, and
+    at least ``least``, and all words that tell licenses apart; ``start`` and ``stop`` bound the notice in characters, and
     ``notice`` is its text.  Where templates overlap, the one with the most words
     found counts.  Case, punctuation and white space make no difference.
 
