@@ -62,6 +62,7 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], repea
 
 
 SPARE = 1 << 16
+SUMS = 1 << 22
 
 
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -70,8 +71,10 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     Takes the same share of every length, rounded down, then more documents from
     the longest length on until about ``SPARE`` words are left, and fits those
     exactly with a bounded knapsack; if no subset has that sum, the nearest
-    smaller one is taken.  A budget of at most ``SPARE`` words that this misses is
-    left to the knapsack alone.
+    smaller one is taken.  A budget that this misses is left to a knapsack alone:
+    always if it has at most ``SPARE`` words, and beyond if the documents are few
+    enough to list all sums they can make (any 21 are).  Of more documents, all of
+    them long, the sum taken may not be the nearest.
     """
     total = int((lengths * counts).sum())
     if budget >= total or budget <= 0:
@@ -79,6 +82,25 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     taken = _fit(lengths, counts, budget, np.array([int(c) * budget // total for c in counts], np.int64))
     if budget > int((taken * lengths).sum()) and budget <= SPARE:
         return _fit(lengths, counts, budget, np.zeros_like(counts))
+    few = _fit_few(lengths, counts, budget) if budget > int((taken * lengths).sum()) else None
+    return taken if few is None else few
+
+
+def _fit_few(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray | None:
+    """What makes the largest sum within the budget, or None if there are more than ``SUMS`` sums to list."""
+    sums, listed = [np.zeros(1, np.int64)], 1
+    for length, n in zip(lengths.tolist(), counts.tolist()):
+        n = min(n, budget // length) if length else 0
+        listed += len(sums[-1]) * (n + 1)
+        if listed > SUMS:
+            return None
+        more = np.unique(np.add.outer(sums[-1], length * np.arange(n + 1)))
+        sums.append(more[more <= budget])
+    taken, at = np.zeros_like(counts), int(sums[-1][-1])
+    for i in reversed(range(len(lengths))):
+        before = at - int(lengths[i]) * np.arange(int(counts[i]) + 1 if lengths[i] else 1)
+        taken[i] = np.flatnonzero(np.isin(before, sums[i]))[0]
+        at = int(before[taken[i]])
     return taken
 
 
