@@ -1,4 +1,4 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of word stems.
+"""Toxicity scores from discounted counts of word stems in toxic and in ordinary texts.
 
 For toxic and for ordinary texts a model gives the probability of a word's stem,
 its first eight bytes.  Counts of texts that hold a stem are discounted, in each
