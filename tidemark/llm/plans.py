@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, hidden_markov, licenses, line_dedup, mixing, near_dedup, passages, pieces, top_k_search, toxicity
+from tidemark.llm import fingerprints, hidden_markov, licenses, line_dedup, mixing, near_dedup, passages, pieces, top_k_search, toxicity, warc
 from tidemark.llm.tables import read_table
+from tidemark.session import new_work_dir
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,12 @@ def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in the documents, with how much of the template was found and where."""
     return licenses.license_notices(read_table(spark, data_dir, "documents"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its WARC record as read back from the archives, in URL order, with the page that it repeats."""
+    archives = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), archives)
+    index = warc.capture_index(spark, archives)
+    ids = [F.col(c).cast("long").alias(n) for c, n in (("record", "page_id"), ("refers_to", "refers_to"))]
+    return index.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "url_key", "captured", "shard", "place")
