@@ -20,6 +20,18 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_whole_json(text: Column) -> Column:
+    """Like :func:`parse_json`, but null too when other text follows the JSON value.
+
+    Spark's parser stops after the first value.  Read as the first of exactly two
+    members of an array, a text can't hold anything after its value.
+    """
+    end = "end of text"
+    members = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{end}"]'))), "$", "array<variant>")
+    whole = (F.size(members) == 2) & (F.try_variant_get(F.get(members, 1), "$", "string") == end)
+    return F.when(whole, F.get(members, 0))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant is a JSON object (``{}`` included), else false."""
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))

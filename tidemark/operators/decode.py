@@ -67,10 +67,10 @@ def _event_ts(path: str = "$.data.E") -> Column:
 # so their JSON type can be checked; numbers are read as the text they were
 # written as (a JSON number or a string), which the parser copies without
 # building a tree for the rest of the message.
-TRADE_SCHEMA = "stream variant, symbol variant, data struct<p string, q string, T string, t string, m variant>, _corrupt string"
+TRADE_SCHEMA = "stream variant, symbol variant, data struct<p string, q string, T string, t string, m variant, a string>, _corrupt string"
 # The same ``data`` members renamed by position: ``T`` (trade time) and ``t``
 # (trade id) differ only in case, which column names cannot.
-TRADE_DATA = "struct<p string, q string, trade_time string, trade_id string, m variant>"
+TRADE_DATA = "struct<p string, q string, trade_time string, trade_id string, m variant, agg_id string>"
 
 
 def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
@@ -81,7 +81,7 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     message.  Both the parse and the field extraction sit in generators so
     later filters reuse them.  Output: ``partition, offset, timestamp,
     stream, symbol, feed, price, quantity, p_text, q_text, t_text, event_ms,
-    trade_id_text, is_buyer_maker``.
+    trade_id_text, agg_id, is_buyer_maker``.
 
     A message whose ``data`` is not an object keeps its row with null trade
     fields; that relies on ``spark.sql.json.enablePartialResults``, which
@@ -109,6 +109,7 @@ def trade_messages(records: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
         data["trade_time"].alias("t_text"),
         F.floor(J.number_of_text(data["trade_time"])).alias("event_ms"),
         data["trade_id"].alias("trade_id_text"),
+        data["agg_id"].try_cast("bigint").alias("agg_id"),
         J.boolean_of(data["m"]).alias("is_buyer_maker"),
     )
     e = parsed.filter(readable).select("partition", "offset", "timestamp", F.inline(F.array(fields)))
@@ -196,7 +197,7 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
     """Trades usable for candles: text symbol and numeric price, quantity and time.
 
     Output: ``partition, offset, record_ts, symbol, feed, price, quantity,
-    price_dec, quantity_dec, event_ms, is_buyer_maker, event_ts``.  ``price_dec`` and
+    price_dec, quantity_dec, event_ms, agg_id, is_buyer_maker, event_ts``.  ``price_dec`` and
     ``quantity_dec`` are exact decimals of the same values, for sums and
     differences that must not pick up float rounding.
     """
@@ -217,6 +218,7 @@ def valid_trades(records: DataFrame, feeds: tuple[str, ...] = ("aggTrade",)) ->
         F.col("p_text").try_cast(AMOUNT).alias("price_dec"),
         F.col("q_text").try_cast(AMOUNT).alias("quantity_dec"),
         "event_ms",
+        "agg_id",
         "is_buyer_maker",
         F.timestamp_millis("event_ms").alias("event_ts"),
     )

@@ -40,7 +40,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     ``stream`` is the frame's stream member when it is text, else null; ``feed``
     is the text after its first ``@``.
     """
-    parsed = frames.select("*", F.explode(F.array(J.parse_json(F.col("frame")))).alias("doc"))
+    parsed = frames.select("*", F.explode(F.array(J.parse_whole_json(F.col("frame")))).alias("doc"))
     stream = J.text(FRAME, "$.stream")
     return parsed.select("*", J.is_object(FRAME).alias("is_object"), stream.alias("stream"), feed_type(stream).alias("feed"))
 

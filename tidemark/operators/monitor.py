@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.time import floor_ts, interval_us, utc_date
 from tidemark.operators.decode import envelopes
+from tidemark.operators.ingest import frame_reason, parse_frames
 from tidemark.operators.joins import join_small
+from tidemark.session import stored
 
 
 def message_rate(frames_with_feed: DataFrame, every: str = "1 minute", by: list[str] | None = None) -> DataFrame:
@@ -82,6 +84,41 @@ def throughput(frames: DataFrame) -> DataFrame:
     return out.select("window_start", "messages", "rate", "cumulative_messages")
 
 
+def collector_runs(frames: DataFrame, max_silence: str = "60 seconds") -> DataFrame:
+    """One row per collector run: frames that follow each other with at most ``max_silence`` between them.
+
+    Frames are first counted per second.  Each day's seconds are then compared in
+    order, and the days hand on their last frame and the run that was going on,
+    so no task needs the whole table.  ``max_silence`` must be a second or more.
+    """
+    silence = interval_us(max_silence)
+    if silence < 1_000_000:
+        raise ValueError("max_silence must be at least one second")
+    bad = parse_frames(frames).select("ingest_ts", frame_reason().isNotNull().alias("bad"))
+    seconds = bad.groupBy(floor_ts(F.col("ingest_ts"), 1_000_000).alias("second")).agg(
+        F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("bad"), 1)).alias("n_bad"),
+    )
+    seconds = stored(seconds.withColumn("day", utc_date(F.col("second"))), "seconds")
+    in_day = Window.partitionBy("day").orderBy("second")
+    days = Window.partitionBy(F.lit(0)).orderBy("day")
+
+    before = seconds.groupBy("day").agg(F.max("last").alias("last")).select("day", F.lag("last").over(days).alias("day_before"))
+    begun = seconds.join(before, "day").withColumn("previous", F.coalesce(F.lag("last").over(in_day), "day_before"))
+    goes_on = F.unix_micros("first") - F.unix_micros("previous") <= silence
+    begun = begun.withColumn("begun", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first")))
+
+    going_on = begun.groupBy("day").agg(F.max("begun").alias("begun"))
+    going_on = going_on.select("day", F.last("begun", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    run = F.coalesce(F.last("begun", ignorenulls=True).over(in_day), "carried")
+    runs = begun.join(going_on, "day").select("*", run.alias("run_start")).groupBy("run_start").agg(
+        F.max("last").alias("run_end"), F.sum("n").alias("messages"), F.sum("n_bad").alias("malformed"), F.max("n").alias("peak_rate")
+    )
+    duration = (F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(1_000_000.0)
+    mean = F.coalesce(F.try_divide(F.col("messages"), duration), F.lit(0.0))
+    return runs.select("run_start", "run_end", "messages", "malformed", duration.alias("duration_seconds"), mean.alias("mean_rate"), "peak_rate")
+
+
 def first_messages(records: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` records of a topic by broker time, then partition, then offset.
 

@@ -59,6 +59,11 @@ def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return MON.throughput(frames(spark, data_dir))
 
 
+def collector_run_report(spark: SparkSession, data_dir: str, max_silence: str = "60 seconds") -> DataFrame:
+    """Each collector run in the landed frames: duration, messages, malformed messages, mean and peak rate."""
+    return MON.collector_runs(frames(spark, data_dir), max_silence)
+
+
 def first_messages(spark: SparkSession, data_dir: str, topic_table: str = "trade_records", n: int = 10) -> DataFrame:
     """The first n records of a topic by broker time."""
     return MON.first_messages(records(spark, data_dir, topic_table), n)

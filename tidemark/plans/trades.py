@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import candles as C
 from tidemark.operators import decode as D
+from tidemark.operators import impact as IM
 from tidemark.operators import whales as W
+from tidemark.operators.backfill import missing_ids
 from tidemark.plans.tables import records
 
 
@@ -89,3 +91,18 @@ def trade_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaptive_whale_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at or above their symbol's approximate 99.9th notional percentile."""
     return W.adaptive_whale_trades(D.valid_trades(trade_table(spark, data_dir)))
+
+
+def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every aggregate trade against the best quote in force at its time, with its cost over the mid price."""
+    return IM.trade_quote_match(D.valid_trades(trade_table(spark, data_dir)), records(spark, data_dir, "other_records"))
+
+
+def whale_impact(spark: SparkSession, data_dir: str, min_notional: float = 10_000.0) -> DataFrame:
+    """How the price moved one and five minutes after each whale trade, in the whale's direction."""
+    return IM.whale_impact(D.valid_trades(trade_table(spark, data_dir)), min_notional)
+
+
+def trade_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregate trades that never arrived, as id ranges per symbol to fetch from the exchange."""
+    return missing_ids(trade_table(spark, data_dir))
