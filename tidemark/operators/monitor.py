@@ -120,20 +120,19 @@ def collector_runs(frames: DataFrame, max_silence: str = "60 seconds") -> DataFr
 
 
 def first_messages(records: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` records of a topic by broker time, then partition, then offset.
+    """The first ``n`` records of every topic by broker time, then partition, then offset.
 
-    A top-k: each partition keeps its own first ``n`` and only those are merged.
+    Every input partition keeps its own first ``n`` of a topic, and only those are merged.
     """
-    top = records.orderBy("timestamp", "partition", "offset").limit(n)
-    e = envelopes(top)
+    order = Window.partitionBy("topic").orderBy("timestamp", "partition", "offset")
+    top = records.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
     obj = F.col("is_envelope")
-    env = F.col("env")
-    out = e.select(
+    return envelopes(top).select(
+        "topic",
         "timestamp",
         "partition",
         "offset",
-        F.when(obj, J.raw_text(env, "$.symbol")).alias("symbol"),
-        F.when(obj, J.raw_text(env, "$.stream")).alias("stream"),
+        F.when(obj, J.raw_text("env", "$.symbol")).alias("symbol"),
+        F.when(obj, J.raw_text("env", "$.stream")).alias("stream"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("text"),
     )
-    return out

@@ -67,7 +67,7 @@ JOBS: dict[str, Job] = {
     "run_summary": Job(health.run_summary, ("feed",), "run_summary"),
     "cumulative_messages": Job(health.cumulative_messages, ("feed", "window_start"), "cumulative_messages"),
     "throughput": Job(health.throughput, ("window_start",), "throughput"),
-    "first_messages": Job(health.first_messages, PK, "first_messages"),
+    "first_messages": Job(health.first_messages, ("topic",) + PK, "first_messages"),
     "trade_record_quarantine": Job(health.trade_record_quarantine, PK, "trade_record_quarantine"),
     "duplicate_records": Job(health.duplicate_records, ("topic", "first_partition", "first_offset"), "duplicate_records"),
     "key_symbol_mismatches": Job(health.key_symbol_mismatches, ("topic",) + PK, "key_symbol_mismatches"),
@@ -89,9 +89,19 @@ JOBS: dict[str, Job] = {
     "latest_kline_board": Job(streams.latest_kline_board, ("symbol", "interval", "window_start"), "latest_kline_board"),
     "latest_book_quotes": Job(streams.latest_book_quotes, ("symbol",), "latest_book_quotes"),
     "latest_tickers": Job(streams.latest_tickers, ("symbol",), "latest_tickers"),
-    "read_topic_from_offsets": Job(streams.read_topic_from_offsets, PK, "trade_records_all"),
-    "replay_topic_capped": Job(streams.replay_topic_capped, PK, "trade_records_all"),
+    "read_topic_from_offsets": Job(streams.read_topic_from_offsets, ("topic",) + PK, "all_topic_records"),
+    "replay_topic_capped": Job(streams.replay_topic_capped, ("topic",) + PK, "all_topic_records"),
     "topic_archive_job": Job(streams.topic_archive_job, ("topic",) + PK, "archived_records"),
     "frame_ingest_job": Job(streams.frame_ingest_job, ("offset",), "frame_ingest"),
-    "console_sink": Job(streams.console_sink, ("batch_id",)),
+    "console_sink": Job(streams.console_sink, ("view", "batch_id")),
+    "trade_quote_match": Job(trades.trade_quote_match, PK, "trade_quote_match"),
+    "whale_impact": Job(trades.whale_impact, PK, "whale_impact"),
+    "trade_backfill": Job(trades.trade_backfill, ("symbol", "first_missing_id"), "trade_backfill"),
+    "collector_run_report": Job(health.collector_run_report, ("run_start",), "collector_run_report"),
+    "candle_history_job": Job(streams.candle_history_job, MIN_SYM, "candle_history"),
+    "order_book_job": Job(streams.order_book_job, ("symbol", "side", "rank"), "order_book"),
+    "live_candle_service_job": Job(streams.live_candle_service_job, MIN_SYM, "live_candles"),
+    "clean_trade_feed_job": Job(streams.clean_trade_feed_job, ("symbol", "trade_id"), "clean_trades"),
+    "hourly_volatility_job": Job(streams.hourly_volatility_job, MIN_SYM, "hourly_volatility"),
+    "live_reconciliation_job": Job(streams.live_reconciliation_job, MIN_SYM, "live_reconciliation"),
 }

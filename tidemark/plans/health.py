@@ -64,9 +64,9 @@ def collector_run_report(spark: SparkSession, data_dir: str, max_silence: str =
     return MON.collector_runs(frames(spark, data_dir), max_silence)
 
 
-def first_messages(spark: SparkSession, data_dir: str, topic_table: str = "trade_records", n: int = 10) -> DataFrame:
-    """The first n records of a topic by broker time."""
-    return MON.first_messages(records(spark, data_dir, topic_table), n)
+def first_messages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first n records of every topic by broker time."""
+    return MON.first_messages(all_records(spark, data_dir), n)
 
 
 def trade_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemark.session import path_exists
 
-def console_writer(df: DataFrame, mode: str = "append", trigger: str | None = None, truncate: bool = False) -> DataStreamWriter:
-    """A console sink that prints every micro-batch with full column width."""
-    w = df.writeStream.outputMode(mode).format("console").option("truncate", str(truncate).lower())
-    if trigger:
-        w = w.trigger(processingTime=trigger)
-    return w
+
+def console_writer(df: DataFrame, mode: str = "append", rows: int = 20) -> DataStreamWriter:
+    """A stream writer that prints the first ``rows`` rows of every micro-batch with full column width.
+
+    Only the printed rows reach the driver.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    return df.writeStream.outputMode(mode).foreachBatch(show)
 
 
 def write_batch_version(batch: DataFrame, batch_id: int, store: str) -> None:
@@ -29,6 +36,18 @@ def write_batch_version(batch: DataFrame, batch_id: int, store: str) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
 
 
+def replace_rows(df: DataFrame, store: str) -> int:
+    """Add ``df`` to a versioned store as its newest version; its rows stand in for older ones of the same key.
+
+    Returns the version's id.  One process may write to a store at a time.
+    """
+    spark = df.sparkSession
+    last = spark.read.parquet(store).agg(F.max("batch_id")).first()[0] if path_exists(spark, store) else None
+    version = 0 if last is None else int(last) + 1
+    write_batch_version(df, version, store)
+    return version
+
+
 def versioned_store_writer(df: DataFrame, store: str, mode: str = "update") -> DataStreamWriter:
     """A stream writer that lands each micro-batch under ``store/batch_id=N``."""
     return df.writeStream.outputMode(mode).foreachBatch(lambda b, i: write_batch_version(b, i, store))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import path_exists
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -129,31 +131,35 @@ def replay_topic(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
     return spark.read.format("kafka").options(**opts).load().select(*RECORD_COLUMNS)
 
 
-def from_positions(records: DataFrame, start: str | dict[int, int]) -> DataFrame:
-    """Records at or after per-partition start offsets, chosen by position only.
+def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's start, chosen by position only.
 
-    ``start`` is ``"earliest"`` (everything) or a map from partition to first
-    offset; partitions missing from the map start at their earliest record.
+    ``positions`` has one row ``(topic, partition, first)`` per partition that
+    doesn't start at its earliest record.
     """
-    if start == "earliest":
-        return records
-    if not isinstance(start, dict):
-        raise ValueError("start must be 'earliest' or a partition->offset map for landed records")
-    cond = None
-    for p, o in start.items():
-        c = (F.col("partition") == F.lit(int(p))) & (F.col("offset") < F.lit(int(o)))
-        cond = c if cond is None else (cond | c)
-    return records if cond is None else records.filter(~cond)
+    first = positions.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), F.col("first").alias("_first"))
+    same = (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+    joined = records.join(F.broadcast(first), same, "left")
+    return joined.where("_first IS NULL OR offset >= _first").drop("_topic", "_partition", "_first")
+
+
+def ends(records: DataFrame) -> DataFrame:
+    """``(topic, partition, first)``: the position after the last record of every partition."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("first"))
 
 
 def segment_records(records: DataFrame, out: str, max_records: int) -> str:
-    """Land a topic as Parquet segments of at most ``max_records`` records each.
+    """Land topics as Parquet segments of at most ``max_records`` records each.
 
-    Segments are cut in (partition, offset) order.  A file stream over the
+    Segments are cut in (topic, partition, offset) order.  A file stream over the
     result with ``maxFilesPerTrigger=1`` then reads at most ``max_records``
     records per micro-batch, the file-based counterpart of Kafka's
-    ``maxOffsetsPerTrigger``.
+    ``maxOffsetsPerTrigger``.  Called again, it adds only records after the last
+    ones segmented.
     """
-    ordered = records.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records)).parquet(out)
+    spark, order = records.sparkSession, ["topic", "partition", "offset"]
+    if path_exists(spark, out):
+        records = from_positions(records, ends(read_records(spark, out)))
+    ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.mode("append").option("maxRecordsPerFile", int(max_records)).parquet(out)
     return out

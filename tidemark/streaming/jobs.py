@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import utc_date
+from tidemark.functions.time import floor_ts, utc_date
 from tidemark.operators import decode as D
 from tidemark.operators import ingest as I
 from tidemark.operators import market as M
 from tidemark.operators.candles import CANDLE_COLUMNS, candles, multi_interval_candle_updates
 from tidemark.operators.whales import whale_trades
 from tidemark.sources import sinks as S
+from tidemark.session import path_exists
 from tidemark.streaming.runner import run_until_caught_up, use_rocksdb_state
 
 CANDLE_VALUES = ["open", "high", "low", "close", "volume"]
@@ -89,34 +90,23 @@ def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
     """Append one micro-batch of records to the archive, skipping records already in it.
 
     A record is identified by (topic, partition, offset).  To find what is
-    already archived, only the archive partitions (topic, record_date) the
-    batch touches are read, and within them only each broker partition's
-    offset range in the batch, which Parquet row-group statistics prune.  So a
-    rerun over the same records, or a batch replayed after a failure, adds
+    already archived, only the archive's dates and offsets between the batch's
+    first and last are read, which partition pruning and Parquet statistics
+    narrow down.  So a rerun over the same records, or a batch replayed after a failure, adds
     nothing, and the lookup stays proportional to the batch.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
     try:
         fresh = batch
-        if _path_exists(spark, archive):
-            ranges = (
-                batch.groupBy("topic", "record_date", "partition")
-                .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-                .collect()
-            )
-            cond = None
-            for r in ranges:
-                c = (
-                    (F.col("topic") == F.lit(r["topic"]))
-                    & (F.col("record_date") == F.lit(r["record_date"]))
-                    & (F.col("partition") == F.lit(r["partition"]))
-                    & F.col("offset").between(r["lo"], r["hi"])
-                )
-                cond = c if cond is None else (cond | c)
-            if cond is not None:
-                existing = spark.read.schema(batch.schema).parquet(archive).filter(cond).select("topic", "partition", "offset")
-                fresh = batch.join(existing, ["topic", "partition", "offset"], "left_anti")
+        if path_exists(spark, archive):
+            held = batch.agg(
+                F.min("record_date").alias("since"), F.max("record_date").alias("until"), F.min("offset").alias("low"), F.max("offset").alias("high")
+            ).first()
+            if held["since"] is not None:
+                existing = spark.read.schema(batch.schema).parquet(archive)
+                existing = existing.where(F.col("record_date").between(held["since"], held["until"]) & F.col("offset").between(held["low"], held["high"]))
+                fresh = batch.join(existing.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
         # Few files for a small topic-day; a large one is split over as many writers as its size asks for.
         grouped = fresh.hint("rebalance", "topic", "record_date")
         grouped.write.mode("append").partitionBy("topic", "record_date").parquet(archive)
@@ -124,14 +114,6 @@ def archive_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
         batch.unpersist()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def archive_stream(records: DataFrame) -> DataFrame:
     """Raw records with the UTC date of their broker time."""
     return records.withColumn("record_date", utc_date(F.col("timestamp")))
@@ -144,7 +126,7 @@ def run_archive(records: DataFrame, archive: str, checkpoint: str) -> StreamingQ
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Write one micro-batch of ingested frames: envelopes, routed records and quarantine.
+    """Write one micro-batch of ingested frames: envelopes, routed records, quarantine and frames per second.
 
     Each output goes to its own ``batch_id=N`` folder with overwrite, so a
     replayed batch replaces exactly what it wrote before.
@@ -161,6 +143,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         batch.filter(F.col("reason").isNotNull()).select("offset", "ingest_ts", "reason", "frame").write.mode("overwrite").parquet(
             os.path.join(out, "quarantine", tag)
         )
+        seconds = batch.groupBy(floor_ts(F.col("ingest_ts"), 1_000_000).alias("window_start"))
+        seconds.agg(F.count(F.lit(1)).alias("messages"), F.count("reason").alias("malformed")).write.mode("overwrite").parquet(
+            os.path.join(out, "throughput", tag)
+        )
     finally:
         batch.unpersist()
 

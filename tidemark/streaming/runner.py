@@ -8,8 +8,10 @@ the committed offsets: nothing is lost and nothing is read twice.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from tidemark.sources.sinks import console_writer, versioned_store_writer
 
@@ -47,6 +49,48 @@ def _start(spark: SparkSession | None, writer: DataStreamWriter, state_partition
         spark.conf.set(key, before)
 
 
+class BatchLog(StreamingQueryListener):
+    """Id and input rows of every micro-batch of the queries that run while this listens.
+
+    A query itself remembers only its last hundred micro-batches.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[str, list[tuple[int, int]]] = {}
+        self.ended: dict[str, threading.Event] = {}
+
+    def _end_of(self, run: str) -> threading.Event:
+        return self.ended.setdefault(run, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.batches.setdefault(str(p.runId), []).append((int(p.batchId), int(p.numInputRows)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._end_of(str(event.runId)).set()
+
+    def rows(self, query: StreamingQuery, timeout: float = 60.0) -> list[tuple[int, int]]:
+        """All micro-batches of a query that has ended; its last reports may still be on their way."""
+        self._end_of(str(query.runId)).wait(timeout)
+        return self.batches.get(str(query.runId), [])
+
+
+def run_logged(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> list[tuple[int, int]]:
+    """Run a stream over everything available; ``(batch_id, input rows)`` of every micro-batch."""
+    log = BatchLog()
+    spark.streams.addListener(log)
+    try:
+        return log.rows(run_until_caught_up(writer, checkpoint))
+    finally:
+        spark.streams.removeListener(log)
+
+
 def run_until_caught_up(
     writer: DataStreamWriter,
     checkpoint: str,
@@ -84,13 +128,13 @@ def start_continuous(
 
 
 def progress_rows(query: StreamingQuery) -> list[tuple[int, int]]:
-    """``(batch_id, input rows)`` of every micro-batch the query ran."""
+    """``(batch_id, input rows)`` of the last hundred micro-batches; :func:`run_logged` has all."""
     return [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
 
 
-def write_console(df: DataFrame, checkpoint: str, mode: str = "append", trigger: str = "1 minute", truncate: bool = False) -> StreamingQuery:
-    """Start printing every micro-batch of a stream to the console at a fixed trigger."""
-    return start_continuous(console_writer(df, mode, truncate=truncate), checkpoint, trigger)
+def write_console(df: DataFrame, checkpoint: str, mode: str = "append", trigger: str = "1 minute", rows: int = 20) -> StreamingQuery:
+    """Start printing the first rows of every micro-batch of a stream to the console at a fixed trigger."""
+    return start_continuous(console_writer(df, mode, rows), checkpoint, trigger)
 
 
 def write_store(df: DataFrame, store: str, checkpoint: str, trigger: str = "1 minute", mode: str = "update") -> StreamingQuery:
