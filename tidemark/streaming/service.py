@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.operators import decode as D
 from tidemark.operators import ingest as I
 from tidemark.operators.candles import CANDLE_COLUMNS
 from tidemark.session import apply_defaults
 from tidemark.sources import sinks as S
-from tidemark.sources.topics import RECORD_COLUMNS, stream_frames, stream_records
+from tidemark.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, stream_frames
 from tidemark.streaming.jobs import candle_stream, state_partitions
 from tidemark.streaming.runner import run_until_caught_up, start_continuous, use_rocksdb_state
 
@@ -60,7 +61,9 @@ class CandleService:
         return os.path.join(self.work, *parts)
 
     def _topic(self, name: str) -> DataFrame:
-        return stream_records(self.spark, self._path("topics")).where(F.col("topic") == name)
+        # The folder is partitioned by topic.  Spark puts such columns last once there are files, so the schema does from the start.
+        schema = StructType(sorted(RECORD_SCHEMA, key=lambda f: f.name == "topic"))
+        return self.spark.readStream.schema(schema).parquet(self._path("topics")).where(F.col("topic") == name).select(*RECORD_COLUMNS)
 
     def _writer(self, name: str) -> DataStreamWriter:
         if name == "topics":
