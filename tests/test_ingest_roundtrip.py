@@ -56,5 +56,6 @@ def test_console_sink_prints_every_batch(spark, sf001):
     from tidemark.plans.streams import console_sink
 
     batches = console_sink(spark, sf001).collect()
-    assert len(batches) >= 1
-    assert sum(r.input_records for r in batches) == spark.read.parquet(os.path.join(sf001, "kline_records.parquet")).count()
+    assert {r.view for r in batches} == {"trades", "depth_prices", "klines"}
+    for view, table in (("klines", "kline_records"), ("depth_prices", "depth_records")):
+        assert sum(r.printed_rows for r in batches if r.view == view) == spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).count()

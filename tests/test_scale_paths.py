@@ -15,8 +15,15 @@ def test_join_small_falls_back_to_a_shuffled_join(spark):
     big = spark.range(0, 5000).select((F.col("id") % 7).alias("k"), F.col("id"))
     small = spark.range(0, 7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     broadcast = join_small(big, small, ["k"])
-    shuffled = join_small(big, small, ["k"], max_rows=0)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        shuffled = join_small(big, small, ["k"])
+        assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
 
 

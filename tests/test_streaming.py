@@ -130,8 +130,9 @@ def test_read_from_positions(spark, sf001):
     from tidemark.plans.streams import read_topic_from_offsets
 
     allrecs = spark.read.parquet(os.path.join(sf001, "trade_records.parquet"))
-    assert read_topic_from_offsets(spark, sf001, start="latest").count() == 0
-    got = read_topic_from_offsets(spark, sf001, start={0: 100})
+    topics = ["trade", "depth", "kline", "other"]
+    assert read_topic_from_offsets(spark, sf001, start=dict.fromkeys(topics, "latest")).count() == 0
+    got = read_topic_from_offsets(spark, sf001, start=dict.fromkeys(topics[1:], "latest") | {"trade": {0: 100}})
     want = allrecs.filter((F.col("partition") != 0) | (F.col("offset") >= 100))
     assert got.count() == want.count()
 

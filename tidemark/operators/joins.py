@@ -1,33 +1,19 @@
-"""Joins against a side whose size is checked before it is broadcast.
+"""Joins against a side that is usually small, though nothing bounds it in principle.
 
-A per-symbol or per-day table is usually tiny, but nothing bounds it in
-principle.  ``join_small`` materialises the small side once (cached, so the
-count and the join share one computation), counts its rows, and broadcasts it
-only below a row bound; beyond that it falls back to a shuffled join, which
-adaptive execution may still turn into a broadcast at run time.
+The small side is written to a table first.  Spark then knows its size in bytes
+and broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``; beyond
+that it shuffles both sides.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast (one row per symbol,
-# per symbol-day and the like stay far below it).
-BROADCAST_MAX_ROWS = 2_000_000
+from tidemark.session import stored
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``; broadcast ``small`` only if it has at most ``max_rows`` rows."""
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` if its measured size allows."""
     if small.isStreaming or big.isStreaming:
         return big.join(small, on, how)
-    small = small.cache()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(stored(small, "small-side"), on, how)

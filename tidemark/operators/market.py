@@ -184,7 +184,8 @@ def mark_trade_basis(trades: DataFrame, other_records: DataFrame) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, keys: list[str], values: list[str], order: str = "o") -> DataFrame:
     """For each key, the values of the row greatest in ``order``."""
-    return rows.groupBy(*keys).agg(*[F.max_by(v, order).alias(v) for v in values])
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_last"))
+    return last.select(*keys, "_last.*")
 
 
 def book_quote_rows(records: DataFrame) -> DataFrame:

@@ -54,11 +54,11 @@ def prefix_sum(df: DataFrame, value: str, order: str, by: list[str], out: str) -
     Rows are summed within each (``by``, UTC day of ``order``) first; day totals,
     one row per day, get their own exclusive running sum, which is joined back.
     Each task therefore sees at most one day of one group.  ``df`` is a per-window
-    aggregate (one row per group and window), so it is kept in memory rather
-    than recomputed from the raw input for the second use.
+    aggregate (one row per group and window), so it is written to a table rather
+    than computed again from the raw input for the second use.
     """
     day = utc_date(F.col(order))
-    d = df.withColumn("_day", day).persist()
+    d = stored(df.withColumn("_day", day), "windows")
     within = Window.partitionBy(*by, "_day").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_within", F.sum(value).over(within))
     totals = d.groupBy(*by, "_day").agg(F.sum(value).alias("_total"))

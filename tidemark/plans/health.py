@@ -8,6 +8,7 @@ from tidemark.operators import ingest as I
 from tidemark.operators import monitor as MON
 from tidemark.operators import quality as Q
 from tidemark.plans.tables import all_records, frames, records
+from tidemark.session import stored
 
 
 def _frames_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,10 @@ def cumulative_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-second frames, rate and running total of all frames."""
+    """Per-second frames, rate and running total of all frames; the run's total and mean rate are printed."""
+    total = MON.run_summary(frames(spark, data_dir), []).first()
+    if total["messages"]:
+        print(f"{total['messages']} messages in {total['duration_seconds']:.1f} s, {total['mean_rate']:.2f} a second")
     return MON.throughput(frames(spark, data_dir))
 
 
@@ -70,8 +74,13 @@ def first_messages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 
 def trade_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade-topic records that cannot become trades, with the reason."""
-    return Q.trade_record_quarantine(records(spark, data_dir, "trade_records")).select("partition", "offset", "reason")
+    """Trade-topic records that cannot become trades, with the reason.
+
+    The quarantine itself, with the records' raw values, is kept as a table
+    in the session's checkpoint folder.
+    """
+    kept = stored(Q.trade_record_quarantine(records(spark, data_dir, "trade_records")), "trade-quarantine")
+    return kept.select("partition", "offset", "reason")
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tidemark.sources import sinks as S
 from tidemark.sources.topics import RECORD_COLUMNS, ends, from_positions, segment_records, stream_frames, stream_records
 from tidemark.streaming import jobs as JOBS
 from tidemark.streaming import live as L
-from tidemark.streaming.runner import run_logged
+from tidemark.streaming.runner import run_logged, run_until_caught_up
 from tidemark.streaming.service import CandleService
 
 
@@ -189,15 +189,16 @@ def frame_ingest_job(spark: SparkSession, data_dir: str, work: str | None = None
 def console_sink(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Print the trade, first-level and exchange candle views of every micro-batch to the console.
 
-    Returns one row per micro-batch printed: its view, id and number of input records.
+    Returns one row per micro-batch printed: its view, id and number of rows.
     """
     work, _, _ = _work(spark, "console_sink", work)
     views = {"trades": (D.agg_trades, "trade_records"), "depth_prices": (D.depth_prices, "depth_records"), "klines": (D.kline_view, "kline_records")}
     rows = []
     for name, (view, table) in views.items():
-        printed = run_logged(spark, S.console_writer(view(_stream(spark, data_dir, table))), os.path.join(work, name))
-        rows += [(name, batch, records) for batch, records in printed]
-    return spark.createDataFrame(rows, "view string, batch_id bigint, input_records bigint")
+        printed: list[tuple[int, int]] = []
+        run_until_caught_up(S.console_writer(view(_stream(spark, data_dir, table)), printed=printed), os.path.join(work, name))
+        rows += [(name, batch_id, n) for batch_id, n in printed]
+    return spark.createDataFrame(rows, "view string, batch_id bigint, printed_rows bigint")
 
 
 def order_book_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

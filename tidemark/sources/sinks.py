@@ -18,15 +18,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.session import path_exists
 
 
-def console_writer(df: DataFrame, mode: str = "append", rows: int = 20) -> DataStreamWriter:
-    """A stream writer that prints the first ``rows`` rows of every micro-batch with full column width.
+def console_writer(df: DataFrame, mode: str = "append", rows: int = 20, printed: list[tuple[int, int]] | None = None) -> DataStreamWriter:
+    """A stream writer that prints the size and the first ``rows`` rows of every micro-batch with full column width.
 
-    Only the printed rows reach the driver.
+    Only the printed rows reach the driver.  ``printed`` collects the id and size of every micro-batch.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch: {batch_id}")
-        batch.show(rows, truncate=False)
+        batch = batch.persist()
+        try:
+            n = batch.count()
+            print(f"Batch: {batch_id}, {n} rows")
+            batch.show(rows, truncate=False)
+        finally:
+            batch.unpersist()
+        if printed is not None:
+            printed.append((batch_id, n))
 
     return df.writeStream.outputMode(mode).foreachBatch(show)
 
