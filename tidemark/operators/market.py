@@ -241,3 +241,31 @@ def kline_board_rows(records: DataFrame) -> DataFrame:
         latest_order().alias("o"),
     )
     return k
+
+
+def market_days(trades: DataFrame, other_records: DataFrame) -> DataFrame:
+    """One row per symbol and UTC day: prices, turnover, liquidations, last funding rate and open interest.
+
+    Both feeds are reduced to a row per symbol and day before they are joined;
+    columns without any input that day are null.
+    """
+    key = event_order_key(F.col("event_ms"), F.col("partition"), F.col("offset"))
+    traded = trades.groupBy(utc_date(F.col("event_ts")).alias("day"), "symbol").agg(
+        F.min_by("price", key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", key).alias("close"),
+        F.try_sum("quantity_dec").cast("double").alias("volume"), F.sum(F.col("price") * F.col("quantity")).alias("quote_volume"),
+    )
+    feeds = ("forceOrder", "fundingRate", "openInterest")
+    e = _events(other_records, feeds, due=num("rate"), held=num("open_interest"), value=J.number("order", "$.p") * J.number("order", "$.q"))
+    e = e.withColumn("o", latest_order())
+    of = lambda feed, column: F.when(F.col("feed") == feed, F.col(column))
+    used = F.coalesce(*[of(feed, column) for feed, column in zip(feeds, ("value", "due", "held"))]).isNotNull()
+    latest = lambda feed, column: F.max_by(column, F.when(of(feed, column).isNotNull(), F.col("o")))
+    told = e.where(used).groupBy(utc_date(F.col("e_ts")).alias("day"), "symbol").agg(
+        F.sum(of("forceOrder", "value")).alias("liquidated"),
+        latest("fundingRate", "due").alias("funding_rate"),
+        latest("openInterest", "held").alias("open_interest"),
+    )
+    vwap = F.try_divide(F.col("quote_volume"), F.col("volume")).alias("vwap")
+    return traded.join(told, ["day", "symbol"], "full_outer").select(
+        "day", "symbol", "open", "high", "low", "close", "volume", "quote_volume", vwap, "liquidated", "funding_rate", "open_interest"
+    )

@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "topic_archive_job": Job(streams.topic_archive_job, ("topic",) + PK, "archived_records"),
     "frame_ingest_job": Job(streams.frame_ingest_job, ("offset",), "frame_ingest"),
     "console_sink": Job(streams.console_sink, ("view", "batch_id")),
+    "market_day_report": Job(feeds.market_day_report, ("day", "symbol"), "market_day_report"),
     "trade_quote_match": Job(trades.trade_quote_match, PK, "trade_quote_match"),
     "whale_impact": Job(trades.whale_impact, PK, "whale_impact"),
     "trade_backfill": Job(trades.trade_backfill, ("symbol", "first_missing_id"), "trade_backfill"),

@@ -140,3 +140,8 @@ def candle_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation status counts per symbol and day."""
     return R.reconciliation_summary(candle_reconciliation(spark, data_dir))
+
+
+def market_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's day across all feeds in one row: prices, turnover, liquidations, funding and open interest."""
+    return M.market_days(D.valid_trades(records(spark, data_dir, "trade_records")), records(spark, data_dir, "other_records"))
