@@ -118,6 +118,17 @@ def test_positions_replays_and_archives_cover_all_topics_and_resume(spark, tmp_p
         assert read == [(t, i) for t, i in every if not (t == "trade" and i < 10) and not (t == "depth" and i in (0, 2))]
 
 
+def test_a_capped_replay_runs_in_stretches_side_by_side(spark, tmp_path):
+    data, work = tmp_path / "data", tmp_path / "work"
+    _four_topics(spark, data, range(20))
+    replayed = streams.replay_topic_capped(spark, str(data), 3, str(work))
+    assert replayed.count() == replayed.select("topic", "offset").distinct().count() == 80
+    batches = [len(list(c.glob("commits/[0-9]*"))) for c in (work / "checkpoint").iterdir()]
+    segments = list((work / "segments").glob("stretch=*/*.parquet"))
+    assert len(batches) > 1 and sum(batches) == len(segments) >= 27 and max(batches) <= 10
+    assert max(spark.read.parquet(str(s)).count() for s in segments) == 3
+
+
 def test_every_micro_batch_of_a_long_run_is_reported(spark, tmp_path):
     for i in range(130):
         (tmp_path / "in").mkdir(exist_ok=True)
