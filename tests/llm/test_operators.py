@@ -205,6 +205,18 @@ def test_top_k_search_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_k_search_of_many_queries_makes_no_copies_of_them(spark):
+    pick = np.random.default_rng(3)
+    vectors = pick.integers(-9, 10, (2500, 6))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_k_search.top_k(table, F.col("vec_id") % 5 == 0, k=3, scale=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan and "Broadcast" not in plan
+    scores = vectors[::5] @ vectors.T
+    want = [(5 * q, n, int(i), int(s[i])) for q, s in enumerate(scores) for n, i in enumerate([i for i in np.lexsort((np.arange(2500), -s)) if i != 5 * q][:3], 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_repeated_passage_is_found_in_the_later_document(docs, empty):
     found = passages.repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {1, 2, 7} and {r.other_doc_id for r in found} == {0}

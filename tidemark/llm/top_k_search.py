@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import saved
 
 EXACT = 2.0**52
+TILE_QUERIES = 256
+TILE_ROWS = 1024
 
 
 def usable(vector: Column) -> Column:
@@ -33,18 +35,20 @@ def scaled(vector: Column, scale: int) -> Column:
 
 
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row for a block: its ids, and its components dimension by dimension."""
+    """One row for a block: its ids, and its components dimension by dimension, in as few bytes each as they need."""
     rows = rows.sort_values("id", kind="stable")
     width = max((len(v) for v in rows["vector"]), default=0)
     columns = np.zeros((width, len(rows)), np.int64)
     for i, v in enumerate(rows["vector"]):
         columns[: len(v), i] = v
-    return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "columns": [columns.tobytes()]})
+    if columns.min(initial=0) >= -(2**15) and columns.max(initial=0) < 2**15:
+        columns = columns.astype(np.int16)
+    return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "columns": [columns.tobytes()], "bytes": [columns.itemsize]})
 
 
-def _unpack(ids: bytes, columns: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(ids: bytes, columns: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     own = np.frombuffer(ids, np.int64)
-    return own, np.frombuffer(columns, np.int64).reshape(-1, len(own))
+    return own, np.frombuffer(columns, f"i{size}").reshape(-1, len(own)).astype(np.int64)
 
 
 def _tails(columns: np.ndarray, step: int) -> list[np.ndarray]:
@@ -79,7 +83,7 @@ def search_block(
         if at + step >= width:
             break
         rest = query_tails[n][:, None] * tails[n][left][None, :] + 1
-        if len(left) > k:
+        if len(left) > k and not np.isfinite(floor).all():
             least = np.where(own[:, left], -np.inf, scores - rest)
             floor[:] = np.maximum(floor, np.partition(least, len(left) - k, axis=1)[:, len(left) - k])
         alive = (scores + rest >= floor[:, None]).any(axis=0)
@@ -95,7 +99,7 @@ def search_block(
             yield i, ids[left[best]], scores[i][best]
 
 
-def top_k(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding", k: int = 10, scale: int = 1024, block_rows: int = 1024, query_rows: int = 256) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding", k: int = 10, scale: int = 1024, block_rows: int = 8192, query_rows: int = 8192) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for every query row.
 
     Every component x counts as floor(scale * x).  ``is_query`` marks the query
@@ -113,28 +117,33 @@ def top_k(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vecto
     )
     total = rows.agg(F.count("*"), F.count_if("asked")).first()
     blocks, asked = max(1, -(-total[0] // block_rows)), max(1, -(-total[1] // query_rows))
-    packed = "block int, ids binary, columns binary"
+    packed = "block int, ids binary, columns binary, bytes int"
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias("block")
     columns = saved(rows.select(dealt(blocks), "id", "vector").groupBy("block").applyInPandas(_pack, packed), "vector-blocks")
-    queries = rows.where("asked").groupBy("id").agg(F.min("vector").alias("vector")).select(dealt(asked), "id", "vector").groupBy("block").applyInPandas(_pack, packed)
-    to_all = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("columns").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    once = rows.where("asked").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = saved(once.select(dealt(asked), "id", "vector").groupBy("block").applyInPandas(_pack, packed), "query-blocks")
+    queries = queries.toDF("query_block", "query_ids", "queries", "query_bytes")
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, floor = None, np.zeros(0)
+        floors: dict[tuple[int, int], np.ndarray] = {}
         for part in parts:
             for row in part.itertuples(index=False):
-                query_ids, asked_columns = _unpack(row.query_ids, row.queries)
-                ids, own = _unpack(row.ids, row.columns)
-                if row.query_block != block:
-                    block, floor = row.query_block, np.full(len(query_ids), -np.inf)
-                found = list(search_block(query_ids, asked_columns, ids, own, k, floor))
-                if found:
-                    yield pd.DataFrame({
-                        "query_id": np.repeat(query_ids[[i for i, _, _ in found]], [len(x) for _, x, _ in found]),
-                        "vec_id": np.concatenate([x for _, x, _ in found]),
-                        "score": [max(-(2**63), min(2**63 - 1, int(s))) for _, _, x in found for s in x],
-                    })
-
-    best = to_all.join(columns, "block").sortWithinPartitions("query_block").mapInPandas(search, "query_id long, vec_id long, score long")
+                query_ids, asked_columns = _unpack(row.query_ids, row.queries, row.query_bytes)
+                ids, own = _unpack(row.ids, row.columns, row.bytes)
+                for at in range(0, len(query_ids), TILE_QUERIES):
+                    some = slice(at, at + TILE_QUERIES)
+                    floor = floors.setdefault((row.query_block, at), np.full(len(query_ids[some]), -np.inf))
+                    for start in range(0, len(ids), TILE_ROWS):
+                        tile = slice(start, start + TILE_ROWS)
+                        found = list(search_block(query_ids[some], asked_columns[:, some], ids[tile], own[:, tile], k, floor))
+                        if found:
+                            yield pd.DataFrame({
+                                "query_id": np.repeat(query_ids[some][[i for i, _, _ in found]], [len(x) for _, x, _ in found]),
+                                "vec_id": np.concatenate([x for _, x, _ in found]),
+                                "score": [max(-(2**63), min(2**63 - 1, int(s))) for _, _, x in found for s in x],
+                            })
+
+    # Every task reads its blocks from files: no copies of the queries are shuffled or broadcast.
+    best = columns.hint("shuffle_replicate_nl").crossJoin(queries).mapInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
