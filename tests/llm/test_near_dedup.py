@@ -37,3 +37,18 @@ def test_a_crowd_of_near_copies_falls_into_the_same_classes_as_all_pairs(spark):
     assert len(set(want.values())) > 1
     wrong = [r.doc_id for r in got if r.class_id != want[r.doc_id]]
     assert len(got) == len(texts) and len(wrong) <= 2, wrong
+
+
+def test_copies_that_are_like_one_text_of_a_crowd_only_are_in_its_class(spark):
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abdeginorst", k=7))
+    base = [word() for _ in range(54)]
+    copies = [" ".join([*base[:at], word(), *base[at + 1 :]]) for at in (pick.randrange(4, 50) for _ in range(1500))]
+    texts = [*copies[:700], " ".join(base), *copies[700:]]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    rarity = near_dedup.word_rarity(docs.select("text"), 0.001)
+    values, counts, _ = near_dedup.vectors([t.encode() for t in texts], rarity)
+    alike = [len(near) for _, near in near_dedup.similar(np.split(values, np.cumsum(counts)[:-1]), 0.8)]
+    assert alike[700] == len(texts) and sorted(alike)[len(texts) // 2] == 2
+    apart = [r.doc_id for r in near_dedup.near_duplicates(docs).collect() if r.class_id != 0]
+    assert not apart

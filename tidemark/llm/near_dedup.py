@@ -201,6 +201,63 @@ def _groups(buckets: DataFrame) -> DataFrame:
     return grouped.where(F.size("ids") > 1).select("ids").distinct().select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
 
 
+def _shingle_counts(crowd: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in at least ``share`` of the texts of a crowd, sorted, and in how many texts each is."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, 0):
+            shingle, docs = np.unique(np.frombuffer(b"".join(b.column(0).to_pylist()), np.uint64) & VALUE_MASK, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(docs)], ["shingle", "docs"])
+
+    counted = crowd.select("entries").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
+    common = counted.where(F.col("docs") >= crowd.count() * share).orderBy("shingle").toPandas()
+    return common["shingle"].to_numpy(np.int64).view(np.uint64), common["docs"].to_numpy(np.int64)
+
+
+def _links_between(crowd: DataFrame, least: float, share: float) -> DataFrame:
+    """``(a, b)``: the components of ``crowd`` that any two similar texts connect.
+
+    ``crowd`` has id, component and entries.  With the shingles of both texts
+    from rare to common, the first one that they share must leave enough weight
+    in each of them for the similarity.  So a text is looked up by its rarest
+    shingles only, and no pair of similar texts is lost.
+    """
+    shingles_, docs = _shingle_counts(crowd, share)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, 2):
+            split = [np.frombuffer(v, np.uint64) for v in b.column(2).to_pylist()]
+            values, text = np.concatenate(split), np.repeat(np.arange(len(split)), [len(v) for v in split])
+            shingle, often = values & VALUE_MASK, np.zeros(len(values), np.int64)
+            if len(shingles_):
+                at = np.minimum(np.searchsorted(shingles_, shingle), len(shingles_) - 1)
+                often = np.where(shingles_[at] == shingle, docs[at], 0)
+            order = np.lexsort((shingle, often, text))
+            weight, shingle = weigh(values[order]), shingle[order]
+            size = np.bincount(text, weight, len(split))
+            left = np.cumsum(size)[text] - np.cumsum(weight) + weight  # of this shingle and all more common ones
+            first = np.flatnonzero(left >= least * size[text] - 1e-6)
+            ids, component = (b.column(i).take(pa.array(text[first])) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([ids, component, pa.array(shingle[first].view(np.int64)), pa.array(left[first]), pa.array(size[text[first]])], ["id", "component", "shingle", "left", "size"])
+
+    starts = saved(crowd.select("id", "component", "entries").mapInArrow(rarest, "id long, component long, shingle long, left double, size double"), "near-starts")
+    parts = starts.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts"))
+    apart = starts.join(parts.where("parts > 1"), "shingle").where("component != largest").alias("x")
+    enough = f"least(x.left, y.left) >= {least / (1 + least)} * (x.size + y.size) - 1e-6"
+    met = apart.join(starts.alias("y").hint("merge"), F.expr(f"x.shingle = y.shingle and x.component != y.component and {enough}"))
+    pairs = saved(met.selectExpr("least(x.id, y.id) as id", "greatest(x.id, y.id) as other").distinct(), "near-pairs")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, 2):
+            both = zip(b.column(2).to_pylist(), b.column(3).to_pylist())
+            alike = [len(next(similar([np.frombuffer(v, np.uint64) for v in pair], least))[1]) > 1 for pair in both]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    others = crowd.toDF("other", "b", "others")
+    found = pairs.join(crowd.withColumnRenamed("component", "a"), "id").join(others, "other").select("a", "b", "entries", "others")
+    return saved(found.mapInArrow(check, "a long, b long").distinct(), "near-links-between")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8, bands: int = 14, rows: int = 3, small: int = 96, share: float = 0.001, fine_bands: int = 20, fine_rows: int = 5) -> DataFrame:
     """``(doc_id, class_id, class_size)``: the class of near-duplicates of every document.
 
@@ -210,9 +267,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Two documents that are that similar share a band with a probability of
     ``1 - (1 - least ** rows) ** bands`` or more (0.9999 by default).  Documents
     that share a band are compared.  Those of a band with more than 256 different
-    texts are first told apart by ``fine_bands`` bands of ``fine_rows`` samples each,
-    of which similar ones share one with a probability of 0.9996 or more.  So each
-    text is compared a bounded number of times, however many copies there are.
+    texts are first compared in groups, told apart by ``fine_bands`` bands of
+    ``fine_rows`` samples each, which connects most of a large class.  Then any two
+    of them that are still in different classes are compared if they share one of
+    their rarest shingles, as all similar ones do.  So no link is lost in a crowd.
 
     A null text counts as empty, and all texts without words are one class.
     Documents with a null id are left out, rows with the same id count once.  An
@@ -251,13 +309,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             keys, owner = band_keys(np.concatenate(split), np.array([len(v) for v in split]), fine_bands, fine_rows, small, seed=100)
             yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), pa.array(keys.view(np.int64))], ["id", "band"])
 
-    crowded = entries.join(buckets.where(F.col("n") > CHUNK).select("id").distinct(), "id", "left_semi")
+    crowded = saved(entries.join(buckets.where(F.col("n") > CHUNK).select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-crowd")
     fine = _buckets(saved(crowded.mapInArrow(refine, "id long, band long"), "near-fine-bands"), "near-fine-buckets")
     groups = _groups(buckets.where(F.col("n") <= CHUNK)).union(_groups(fine))
     links = saved(groups.join(entries, "id").groupBy("group").applyInPandas(_links(least), "a long, b long"), "near-links")
-    classes = components(links).withColumnsRenamed({"id": "text_id", "component": "linked"})
+    grouped = components(links)
+    crowd = crowded.join(grouped, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "entries")
+    joined = components(_links_between(crowd, least, share)).toDF("linked", "class_id")
+    classes = grouped.toDF("text_id", "linked")
     named = sketches.select("id", "high", "low").distinct().join(texts.drop("bands"), ["high", "low"]).join(classes, "text_id", "left")
-    named = saved(named.select(F.col("id").alias("doc_id"), F.coalesce("linked", "text_id").alias("class_id")), "near-classes")
+    named = named.withColumn("linked", F.coalesce("linked", "text_id")).join(joined, "linked", "left")
+    named = saved(named.select(F.col("id").alias("doc_id"), F.coalesce("class_id", "linked").alias("class_id")), "near-classes")
     return named.join(named.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id").select("doc_id", "class_id", "class_size")
 
 
