@@ -32,7 +32,7 @@ def one_copy_of_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near-duplicates."""
+    """Keep the document with the smallest id of every class of near-duplicates, however large the class is."""
     return near_dedup.one_per_class(docs)
 
 

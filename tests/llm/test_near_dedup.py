@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from tidemark.llm import near_dedup
 
 
@@ -24,6 +25,15 @@ def _classes(texts: list[str], rarity: near_dedup.Rarity, least: float) -> dict[
     return dict(enumerate(name))
 
 
+def _copies_of_one_text() -> list[str]:
+    """A text at 700 and 1,500 copies with one other word each, which are similar to that text but hardly to each other."""
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abdeginorst", k=7))
+    base = [word() for _ in range(54)]
+    copies = [" ".join([*base[:at], word(), *base[at + 1 :]]) for at in (pick.randrange(4, 50) for _ in range(1500))]
+    return [*copies[:700], " ".join(base), *copies[700:]]
+
+
 def test_a_crowd_of_near_copies_falls_into_the_same_classes_as_all_pairs(spark):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("abdeginorst", k=6))
@@ -40,11 +50,7 @@ def test_a_crowd_of_near_copies_falls_into_the_same_classes_as_all_pairs(spark):
 
 
 def test_copies_that_are_like_one_text_of_a_crowd_only_are_in_its_class(spark):
-    pick = random.Random(5)
-    word = lambda: "".join(pick.choices("abdeginorst", k=7))
-    base = [word() for _ in range(54)]
-    copies = [" ".join([*base[:at], word(), *base[at + 1 :]]) for at in (pick.randrange(4, 50) for _ in range(1500))]
-    texts = [*copies[:700], " ".join(base), *copies[700:]]
+    texts = _copies_of_one_text()
     docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
     rarity = near_dedup.word_rarity(docs.select("text"), 0.001)
     values, counts, _ = near_dedup.vectors([t.encode() for t in texts], rarity)
@@ -52,3 +58,10 @@ def test_copies_that_are_like_one_text_of_a_crowd_only_are_in_its_class(spark):
     assert alike[700] == len(texts) and sorted(alike)[len(texts) // 2] == 2
     apart = [r.doc_id for r in near_dedup.near_duplicates(docs).collect() if r.class_id != 0]
     assert not apart
+
+
+def test_the_pipeline_keeps_one_text_of_a_crowd_of_copies(spark):
+    rows = [*enumerate(_copies_of_one_text()), (5000, "an unrelated text of more than five words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_near_duplicate(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 5000]
