@@ -265,6 +265,24 @@ def test_repeated_passages_that_hold_a_common_phrase(spark, monkeypatch):
         assert len(found) >= 0.95 * len(later)
 
 
+def test_repeated_passages_whose_parts_all_stand_in_earlier_documents(spark, monkeypatch):
+    """Pairs share 60 words, one of them changed; three earlier documents have 39 of these words each, too few for a passage."""
+    texts, later = [], set()
+    for n in range(30):
+        seed = 1000 * (n + 1)
+        passage, around = _words(seed, 60), [_words(seed + 10 + i, 40) for i in range(10)]
+        changed = [*passage[: 2 * n], "other", *passage[2 * n + 1 :]]
+        parts = [passage[:39], passage[21:], passage[10:49], passage, changed]
+        texts += [" ".join(around[2 * i] + part + around[2 * i + 1]) for i, part in enumerate(parts)]
+        later.add(len(texts) - 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for crowd in (passages.CROWD, 1):
+        monkeypatch.setattr(passages, "CROWD", crowd)
+        found = passages.repeated_passages(docs).collect()
+        assert {(r.doc_id, r.other_doc_id) for r in found} == {(i, i - 1) for i in later}
+        assert all(r.n_words >= 50 for r in found)
+
+
 def test_fingerprints_recover_the_differing_paragraphs(spark, empty):
     texts = ["\n".join(_words(s, 40)) for s in range(3)] + [None, "", "a\nb"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
