@@ -283,6 +283,18 @@ def test_repeated_passages_whose_parts_all_stand_in_earlier_documents(spark, mon
         assert all(r.n_words >= 50 for r in found)
 
 
+def test_a_word_repeated_over_and_over_is_looked_up_once(spark, monkeypatch):
+    """Texts made up for the test: each says five of eight words 26 times over, in some order."""
+    pick, pool = random.Random(4), _words(50, 8)
+    texts = [" ".join(w for word in pick.sample(pool, 5) for w in [word] * 26) for _ in range(40)]
+    tables, keep = {}, passages.saved
+    monkeypatch.setattr(passages, "saved", lambda df, name: tables.setdefault(name, keep(df, name)))
+    monkeypatch.setattr(passages, "_compared", lambda plain, candidates, *_: spark.createDataFrame([], "doc_id long, first_word long, n_words long, other_doc_id long, other_first_word long"))
+    passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    keys = tables["rare-shingles"]
+    assert 0 < keys.count() == keys.select("id", "shingle").distinct().count()
+
+
 def test_fingerprints_recover_the_differing_paragraphs(spark, empty):
     texts = ["\n".join(_words(s, 40)) for s in range(3)] + [None, "", "a\nb"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

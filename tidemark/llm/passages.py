@@ -139,6 +139,21 @@ def rarest(at: np.ndarray, rank: np.ndarray, least: int, share: float) -> tuple[
     return taken + low, np.cumsum(inside)[taken] > 0
 
 
+def chained(key: np.ndarray, at: np.ndarray, asks: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the same key less than ``gap`` apart as one stretch: key, first, last, and whether any of them ``asks``.
+
+    A text that says one word over and over has the same shingle at every place.
+    """
+    order = np.lexsort((at, key))
+    key, at, asks = key[order], at[order], asks[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (key[1:] != key[:-1]) | (at[1:] - at[:-1] >= gap)
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(at))[: len(begin)]
+    asked = np.concatenate([[0], np.cumsum(asks)])
+    return key[begin], at[begin], at[end - 1], asked[end] > asked[begin]
+
+
 def _meetings(found: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every window with the earlier windows that it is compared with, as ``head``, and all windows with a shared value.
 
@@ -247,7 +262,7 @@ def _further_candidates(plain: DataFrame, shared: DataFrame, found: DataFrame, l
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, bool)]]
+            rows = [[np.zeros(0, np.int64)] * 4 + [np.zeros(0, bool)]]
             for i in range(len(b)):
                 at, often, shingle = (x.to_numpy().astype(np.int64) for x in b.column(1)[i].values.flatten())
                 at, first = np.unique(at, return_index=True)
@@ -255,14 +270,15 @@ def _further_candidates(plain: DataFrame, shared: DataFrame, found: DataFrame, l
                 taken, asks = rarest(at, (np.minimum(often[first], (1 << 20) - 1) << 42) | (shingle >> 22 & (1 << 42) - 1), least, share)
                 for start, stop in _spans(b.column(2)[i]):
                     asks &= (taken < start) | (taken > stop)
-                rows.append([shingle[np.searchsorted(at, taken)], np.full(len(taken), b.column(0)[i].as_py()), taken, asks])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["shingle", "id", "at", "asks"])
+                key, first, last, asks = chained(shingle[np.searchsorted(at, taken)], taken, asks, least)
+                rows.append([key, np.full(len(key), b.column(0)[i].as_py()), first, last, asks])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["shingle", "id", "first", "last", "asks"])
 
-    keys = saved(texts.join(told, "id", "left").mapInArrow(pick, "shingle long, id long, at long, asks boolean"), "rare-shingles")
+    keys = saved(texts.join(told, "id", "left").mapInArrow(pick, "shingle long, id long, first long, last long, asks boolean"), "rare-shingles")
     met = keys.where("asks").alias("x").join(keys.alias("y").hint("merge"), F.expr("x.shingle = y.shingle and x.id > y.id"))
-    met = met.groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("other"), F.expr("round((y.at - x.at) / 16)").alias("way"))
+    met = met.groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("other"), F.expr("round((y.first - x.first) / 16)").alias("way"))
     ends = [F.expr(f"cast({end} as int)").alias(name) for name, end in {
-        "start": f"greatest(min(x.at) - {reach}, 0)", "stop": f"max(x.at) + {reach}", "other_start": f"greatest(min(y.at) - {reach}, 0)", "other_stop": f"max(y.at) + {reach}",
+        "start": f"greatest(min(x.first) - {reach}, 0)", "stop": f"max(x.last) + {reach}", "other_start": f"greatest(min(y.first) - {reach}, 0)", "other_stop": f"max(y.last) + {reach}",
     }.items()]
     return saved(met.agg(*ends).drop("way"), "further-candidates")
 
@@ -273,20 +289,40 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compared(plain: DataFrame, candidates: DataFrame, least: int, share: float) -> DataFrame:
-    """The passages that candidates have in common, compared shingle by shingle."""
-    asked = candidates.select("id", "start", "stop").union(candidates.select("other", "other_start", "other_stop")).distinct()
-    asked = asked.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    """The passages that candidates have in common, compared shingle by shingle.
+
+    Each candidate's own text goes straight to the other document's stretch, which
+    is cut once for all who ask for it.
+    """
+    place = "id long, start int, stop int, other long, other_start int, other_stop int"
+    others = candidates.select("other", "other_start", "other_stop").distinct().selectExpr("other as id", "other_start as start", "other_stop as stop", *(f"cast(null as {t}) as {c}" for c, t in (("other", "long"), ("other_start", "int"), ("other_stop", "int"))))
+    asked = candidates.select(others.columns).union(others).groupBy("id").agg(F.collect_list(F.struct(*others.columns[1:])).alias("asked"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        names = ["id", "start", "stop", "other", "other_start", "other_stop", "tokens"]
+        before = None
         for b in slices(batches, 1):
-            tokens, counts = _tokens(utf8(b.column(1)))
+            texts = utf8(b.column(1))
+            tokens, counts = _tokens(texts)
             tokens, begin = (tokens >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
-            rows = [(i, s, e, tokens[at + s : at + min(e + 1, n)].tobytes()) for i, at, n, starts, stops in zip(b.column(0).to_pylist(), begin, counts, b.column(2).to_pylist(), b.column(3).to_pylist()) for s, e in zip(starts, stops)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "start", "stop", "tokens"])
-
-    stretches = saved(plain.join(asked, "id").mapInArrow(cut, "id long, start int, stop int, tokens binary").dropDuplicates(["id", "start", "stop"]), "passage-tokens")
-    others = stretches.toDF("other", "other_start", "other_stop", "other_tokens")
-    both = candidates.join(stretches, ["id", "start", "stop"]).join(others, ["other", "other_start", "other_stop"]).select("id", "start", "other", "other_start", "tokens", "other_tokens")
+            rows, size = [], 0
+            for i, text, at, n, places in zip(b.column(0).to_pylist(), texts, begin, counts, b.column(2)):
+                if (i, text) == before:  # a repeated row
+                    continue
+                before = i, text
+                for start, stop, *other in zip(*(x.to_pylist() for x in places.values.flatten())):
+                    rows.append((i, start, stop, *other, tokens[at + start : at + min(stop + 1, n)].tobytes()))
+                    size += len(rows[-1][-1])
+                    if size > 8 << 20:
+                        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+                        rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+
+    stretches = saved(plain.join(asked, "id").mapInArrow(cut, f"{place}, tokens binary"), "passage-tokens")
+    theirs = stretches.where("other is null").selectExpr("id as other", "start as other_start", "stop as other_stop", "tokens as other_tokens")
+    both = stretches.where("other is not null").join(theirs, ["other", "other_start", "other_stop"]).select("id", "start", "other", "other_start", "tokens", "other_tokens")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "tokens"):
